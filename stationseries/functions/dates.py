@@ -21,35 +21,62 @@ from pyspark.sql import functions as F
 DEFAULT_PIVOT = 24
 DEFAULT_CUTOFF = 0.8
 
-# The whole text: three runs of ASCII digits separated by '-', white space allowed around each.
-DATE_PATTERN = r"(?U)^\s*([0-9]+)\s*-\s*([0-9]+)\s*-\s*([0-9]+)\s*$"
+# Characters treated as white space around a field (those Python's str.isspace accepts).
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+              "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+DIGITS = "0123456789"
 
 
-def with_century_date(df: DataFrame, date_raw: str = "date_raw", row_pos: str = "row_pos",
-                      n_rows: str = "n_rows", out: str = "date", pivot: int = DEFAULT_PIVOT,
-                      cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
-    """Add ``out``, the century-rule DATE of ``date_raw`` (null when it is not a valid date).
+def _field(parts: Column, i: int) -> Column:
+    text = F.btrim(F.get(parts, i), F.lit(WHITESPACE))
+    digits_only = (F.length(text) > 0) & (F.translate(text, DIGITS, "") == "")
+    return F.when(digits_only, text.try_cast("bigint"))
+
+
+def _make_date(year: Column, month: Column, day: Column) -> Column:
+    ts = F.try_make_timestamp_ntz(year.try_cast("int"), month.try_cast("int"), day.try_cast("int"),
+                                  F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
+    return ts.cast("date")
+
+
+def with_date_candidates(df: DataFrame, date_raw: str = "date_raw", pivot: int = DEFAULT_PIVOT) -> DataFrame:
+    """Parse ``date_raw`` once into two candidate dates: ``_date_early`` if the line falls in the
+    early share of its file, ``_date_late`` otherwise (they differ only for years 1..pivot-1).
 
-    The fields are extracted once into helper columns, so the parse is not repeated when the
-    optimizer pushes filters on the date through later operators.
+    Parsing does not depend on the file's length, so it runs before the per-file size is joined
+    in; :func:`choose_century` then picks a candidate with one cheap comparison.
     """
-    raw = F.col(date_raw)
-    df = df.withColumn("_dm", F.regexp_extract(raw, DATE_PATTERN, 0) != "")
-    for i, name in enumerate(("_dd", "_mm", "_yy"), start=1):
-        df = df.withColumn(name, F.when(F.col("_dm"), F.regexp_extract(raw, DATE_PATTERN, i).try_cast("bigint")))
+    parts = F.split(F.col(date_raw), "-", -1)
+    three = F.size(parts) == 3
+    df = (df.withColumn("_dd", F.when(three, _field(parts, 0)))
+          .withColumn("_mm", F.when(three, _field(parts, 1)))
+          .withColumn("_yy", F.when(three, _field(parts, 2))))
     y = F.col("_yy")
-    year = (
-        F.when(y >= 100, F.lit(None).cast("bigint"))
-        .when(y >= pivot, y + 1900)
-        .when(y == 0, F.lit(2000).cast("bigint"))
-        .when(F.col(row_pos).cast("double") < F.lit(float(cutoff)) * F.col(n_rows).cast("double"), y + 1900)
-        .otherwise(y + 2000)
-    )
-    ts = F.try_make_timestamp_ntz(
-        year.try_cast("int"), F.col("_mm").try_cast("int"), F.col("_dd").try_cast("int"),
-        F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"),
-    )
-    return df.withColumn(out, ts.cast("date")).drop("_dm", "_dd", "_mm", "_yy")
+    fixed = (F.when(y >= 100, F.lit(None).cast("bigint"))
+             .when(y >= pivot, y + 1900)
+             .when(y == 0, F.lit(2000).cast("bigint")))
+    ambiguous = (y >= 1) & (y < pivot)
+    early = F.when(ambiguous, y + 1900).otherwise(fixed)
+    late = F.when(ambiguous, y + 2000).otherwise(fixed)
+    return (df.withColumn("_date_early", _make_date(early, F.col("_mm"), F.col("_dd")))
+            .withColumn("_date_late", F.when(ambiguous, _make_date(late, F.col("_mm"), F.col("_dd")))
+                        .otherwise(F.col("_date_early")))
+            .drop("_dd", "_mm", "_yy"))
+
+
+def choose_century(df: DataFrame, row_pos: str = "row_pos", n_rows: str = "n_rows", out: str = "date",
+                   cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    """Pick the early-century date for lines before ``cutoff * n_rows``, else the late one."""
+    early = F.col(row_pos).cast("double") < F.lit(float(cutoff)) * F.col(n_rows).cast("double")
+    return (df.withColumn(out, F.when(early, F.col("_date_early")).otherwise(F.col("_date_late")))
+            .drop("_date_early", "_date_late"))
+
+
+def with_century_date(df: DataFrame, date_raw: str = "date_raw", row_pos: str = "row_pos",
+                      n_rows: str = "n_rows", out: str = "date", pivot: int = DEFAULT_PIVOT,
+                      cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    """Add ``out``, the century-rule DATE of ``date_raw`` (null when it is not a valid date)."""
+    return choose_century(with_date_candidates(df, date_raw, pivot), row_pos, n_rows, out, cutoff)
 
 
 def iso_date(date: Column | str) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationseries.functions.dates import DEFAULT_CUTOFF, DEFAULT_PIVOT, iso_date, with_century_date
+from stationseries.functions.dates import DEFAULT_CUTOFF, DEFAULT_PIVOT, choose_century, iso_date, with_date_candidates
 from stationseries.functions.measures import (
     fill_precipitation,
     finite_or_null,
@@ -49,7 +49,8 @@ def standardize_dates(daily: DataFrame, pivot: int = DEFAULT_PIVOT, cutoff: floa
     """Every distinct line with ``n_rows`` (lines of its file, dated or not), ``date`` and ``iso_date``."""
     lines = base_variables(daily)
     sizes = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    out = with_century_date(lines.join(sizes, "file_id"), pivot=pivot, cutoff=cutoff)
+    parsed = with_date_candidates(lines, pivot=pivot)
+    out = choose_century(parsed.join(sizes, "file_id"), cutoff=cutoff)
     out = out.withColumn("iso_date", iso_date("date"))
     cols = ["station_id", "file_id", "row_pos", "date_raw", "n_rows", "date", "iso_date"]
     if keep_measures:
@@ -115,5 +116,5 @@ def repaired_observations(daily: DataFrame, chunk_rows: int = series.DEFAULT_CHU
                           pivot: int = DEFAULT_PIVOT, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Every dated line with its measures repaired by rules R1-R5."""
     ordered = chronological_order(daily, pivot, cutoff, keep_measures=True)
-    frame = repaired_frame(ordered, FILE_KEYS, chunk_rows, back=0, ahead=0)
+    frame = repaired_frame(ordered, FILE_KEYS, chunk_rows, back=0, ahead=0, materialize=True)
     return frame.filter(F.col(series.CORE)).select(*REPAIRED_COLUMNS)

@@ -274,3 +274,34 @@ def nearest_neighbor_station(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_proximity_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return stations.station_proximity_components(read_table(spark, base_dir, "stations"))
+
+
+# --- CSV deliveries and exports --------------------------------------------------------------
+
+def _out(spark: SparkSession, name: str) -> str:
+    from stationseries.session import shared_dir
+    return f"{shared_dir(spark)}/stationseries/{name}"
+
+
+def csv_header_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.sources import csv_deliveries
+    return csv_deliveries.header_validation(read_table(spark, base_dir, "csv_lines"))
+
+
+def csv_delivery_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.sources import csv_deliveries
+    return csv_deliveries.parse_deliveries(read_table(spark, base_dir, "csv_lines"),
+                                           read_table(spark, base_dir, "obs_files"))
+
+
+def run_feature_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.plans import feature_job
+    return feature_job.run_feature_job(read_table(spark, base_dir, "csv_lines"),
+                                       read_table(spark, base_dir, "obs_files"), _out(spark, "feature_job"))
+
+
+def feature_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.sources import sinks
+    path = _out(spark, "feature_csv_export")
+    sinks.write_feature_csv(fx.climate_feature_table(_daily(spark, base_dir)), path)
+    return sinks.read_feature_csv(spark, path)

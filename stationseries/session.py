@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins against the small per-series
-# tables (runtime-checked broadcast, skew splitting) and coalesces tiny shuffle partitions.
+# tables (a broadcast only when the measured size is under the threshold, otherwise a sort-merge
+# join whose skewed partitions are split). Partition coalescing is off: it merges the shuffle
+# partitions of the chunked window stages into a few tasks and serialises them; size
+# spark.sql.shuffle.partitions to the data instead.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -203,3 +203,25 @@ def station_proximity_components(stations: DataFrame, max_km: float = 50.0) -> D
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select("station_id", F.col("label").alias("component_id"), "component_size"))
+
+
+def neighbor_difference_check(pairs: DataFrame, merged: DataFrame, k_sd: float = 4.0) -> DataFrame:
+    """Daily T difference between each station and its nearest neighbour on common days: mean,
+    sample spread, and days departing by more than ``k_sd`` spreads from the mean."""
+    from stationseries.session import cut_lineage
+    t = merged.filter(F.col("T").isNotNull()).select("station_id", "date", "T")
+    other = t.select(F.col("station_id").alias("neighbor_id"), "date", F.col("T").alias("_tn"))
+    diffs = cut_lineage(pairs.select("station_id", "neighbor_id").join(t, "station_id")
+                        .join(other, ["neighbor_id", "date"])
+                        .select("station_id", "neighbor_id", (F.col("T") - F.col("_tn")).alias("diff")))
+    stats = (diffs.groupBy("station_id", "neighbor_id")
+             .agg(F.count(F.lit(1)).alias("n_common"), F.avg("diff").alias("mean_diff"),
+                  F.stddev_samp("diff").alias("sd_diff"))
+             .filter(F.col("n_common") >= 2))
+    outliers = (diffs.join(stats, ["station_id", "neighbor_id"])
+                .groupBy("station_id", "neighbor_id")
+                .agg(F.count_if((F.col("sd_diff") > 0)
+                                & (F.abs(F.col("diff") - F.col("mean_diff")) > k_sd * F.col("sd_diff")))
+                     .alias("n_outliers")))
+    return (stats.join(outliers, ["station_id", "neighbor_id"])
+            .select("station_id", "neighbor_id", "n_common", "mean_diff", "sd_diff", "n_outliers"))

@@ -305,3 +305,114 @@ def feature_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     path = _out(spark, "feature_csv_export")
     sinks.write_feature_csv(fx.climate_feature_table(_daily(spark, base_dir)), path)
     return sinks.read_feature_csv(spark, path)
+
+
+# --- automatic-station telemetry (streamed) -------------------------------------------------
+
+def _single_file_glob(path: str) -> str:
+    """A glob matching exactly ``path``; file stream sources take folders or globs."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _sensor_tables(spark: SparkSession, base_dir: str) -> str:
+    """Run the sensor stream over the stored reports (only new input files are processed on a
+    rerun) and return the folder of its tables."""
+    import hashlib
+
+    from stationseries.sources.tables import table_path
+    from stationseries.streaming import sensors
+    source = table_path(base_dir, "sensor_reports")
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    out = _out(spark, f"sensors/{tag}")
+    sensors.run_sensor_stream(spark, _single_file_glob(source), f"{out}/tables", f"{out}/checkpoint")
+    return f"{out}/tables"
+
+
+def sensor_report_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.streaming import sensors
+    return sensors.table(spark, _sensor_tables(spark, base_dir), "reports").select(*sensors.REPORT_COLUMNS)
+
+
+def sensor_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.streaming import sensors
+    t = sensors.table(spark, _sensor_tables(spark, base_dir), "daily")
+    return t.select("station_id", "day", "n_reports", "T", "Tmax", "Tmin", "RH", "Precipitation")
+
+
+def sensor_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.streaming import sensors
+    return sensors.table(spark, _sensor_tables(spark, base_dir), "status").select(
+        "station_id", "day", "status_norm", "n_reports")
+
+
+def sensor_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.streaming import sensors
+    return sensors.table(spark, _sensor_tables(spark, base_dir), "late").select(
+        "station_id", "day", "n_reports", "n_late", "max_delay_s")
+
+
+def sensor_hourly_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.streaming import sensors
+    return sensors.table(spark, _sensor_tables(spark, base_dir), "completeness").select(
+        "station_id", "day", "n_hours", "completeness")
+
+
+def sensor_silence_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.streaming import sensors
+    return sensors.silence_gaps(sensors.table(spark, _sensor_tables(spark, base_dir), "reports"))
+
+
+def sensor_vs_daily_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    roll = sensor_daily_rollup(spark, base_dir).select(
+        "station_id", "day", F.col("T").alias("t_sensor"), F.col("Precipitation").alias("p_sensor"))
+    merged = _merged(spark, base_dir).select(
+        "station_id", F.col("date").alias("day"), F.col("T").alias("t_daily"), F.col("Precipitation").alias("p_daily"))
+    return (roll.join(merged, ["station_id", "day"])
+            .select("station_id", "day", "t_sensor", "t_daily", (F.col("t_sensor") - F.col("t_daily")).alias("t_diff"),
+                    "p_sensor", "p_daily"))
+
+
+def sensor_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature table over each automatic station's daily rollup, one series per station."""
+    from stationseries.operators.series import number_in_date_order
+    roll = sensor_daily_rollup(spark, base_dir).withColumnRenamed("day", "date")
+    ordered = number_in_date_order(roll, ["station_id"], "date", None)
+    full = fx.add_feature_columns(fx.instability_frame(ordered, ["station_id"]))
+    return fx.complete_cases(full, ["station_id"])
+
+
+# --- approximate summaries, clusters and neighbours ------------------------------------------
+
+def approx_distinct_station_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.operators import approx
+    return approx.approx_distinct_station_days(observations.dated_lines(_daily(spark, base_dir)),
+                                               read_table(spark, base_dir, "stations"))
+
+
+def approx_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.operators import approx
+    return approx.approx_temperature_quantiles(_merged(spark, base_dir))
+
+
+def approx_heavy_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.operators import approx
+    return approx.heavy_stations(_daily(spark, base_dir))
+
+
+def station_climate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.operators import clusters
+    return clusters.kmeans_clusters(clusters.monthly_profiles(_merged(spark, base_dir)))
+
+
+def neighbor_difference_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    pairs = cut_lineage(stations.nearest_neighbor_station(read_table(spark, base_dir, "stations")))
+    return stations.neighbor_difference_check(pairs, cut_lineage(_merged(spark, base_dir)))
+
+
+def station_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature table over each station's merged daily series (repairs are not re-run)."""
+    from stationseries.operators.series import number_in_date_order
+    merged = cut_lineage(_merged(spark, base_dir))
+    ordered = number_in_date_order(merged, ["station_id"], "date", None)
+    full = fx.add_feature_columns(fx.instability_frame(ordered, ["station_id"], repair=False))
+    return fx.complete_cases(full, ["station_id"])

@@ -225,3 +225,69 @@ def neighbor_difference_check(pairs: DataFrame, merged: DataFrame, k_sd: float =
                      .alias("n_outliers")))
     return (stats.join(outliers, ["station_id", "neighbor_id"])
             .select("station_id", "neighbor_id", "n_common", "mean_diff", "sd_diff", "n_outliers"))
+
+
+def homogeneity_breakpoints(annual: DataFrame, critical: float = 9.0, min_years: int = 10) -> DataFrame:
+    """Most likely shift in each station's annual mean temperature (standard normal homogeneity
+    test).
+
+    The tested series is the station's annual mean minus the mean of all other stations in the
+    same year, which removes the shared climate signal; it is standardised, and for every split
+    year k the statistic ``k * mean_before^2 + (n - k) * mean_after^2`` is computed from prefix
+    sums (windows over one station's years only). The split with the largest statistic is
+    reported; ``significant`` marks statistics above ``critical``.
+    """
+    years = annual.filter(F.col("t_mean").isNotNull()).select("station_id", "year", "t_mean")
+    totals = years.groupBy("year").agg(F.sum("t_mean").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    rel = (years.join(totals, "year").filter(F.col("_n") > 1)
+           .withColumn("x", F.col("t_mean") - (F.col("_sum") - F.col("t_mean")) / (F.col("_n") - 1)))
+    k = Window.partitionBy("station_id")
+    z = (rel.withColumn("_mu", F.avg("x").over(k)).withColumn("_sd", F.stddev_samp("x").over(k))
+         .withColumn("_n_years", F.count(F.lit(1)).over(k))
+         .filter((F.col("_n_years") >= min_years) & (F.col("_sd") > 0))
+         .withColumn("z", (F.col("x") - F.col("_mu")) / F.col("_sd")))
+    upto = k.orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    stat = (z.withColumn("_k", F.count(F.lit(1)).over(upto)).withColumn("_s", F.sum("z").over(upto))
+            .withColumn("_s_all", F.sum("z").over(k))
+            .filter(F.col("_k") < F.col("_n_years"))
+            .withColumn("t_stat", F.col("_k") * F.pow(F.col("_s") / F.col("_k"), 2)
+                        + (F.col("_n_years") - F.col("_k"))
+                        * F.pow((F.col("_s_all") - F.col("_s")) / (F.col("_n_years") - F.col("_k")), 2))
+            .withColumn("_after", (F.col("_s_all") - F.col("_s")) / (F.col("_n_years") - F.col("_k")))
+            .withColumn("_before", F.col("_s") / F.col("_k")))
+    best = series_top(stat, "station_id", F.col("t_stat").desc())
+    return best.select("station_id", F.col("_n_years").cast("bigint").alias("n_years"),
+                       (F.col("year") + 1).alias("break_year"), "t_stat",
+                       ((F.col("_after") - F.col("_before")) * F.col("_sd")).alias("shift"),
+                       (F.col("t_stat") > critical).alias("significant"))
+
+
+def series_top(df: DataFrame, key: str, order: Column) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(order, F.col("year"))
+    return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+
+
+def neighbor_gap_fill(merged: DataFrame, pairs: DataFrame, max_rounds: int = 20) -> DataFrame:
+    """Fill missing daily T from the nearest neighbour, offset by the pair's mean difference,
+    repeating while new fills appear: a day filled in one round can fill its neighbour's
+    station in the next. Every station-day of ``merged`` is returned with ``filled`` marking
+    estimated values and ``rounds`` the round that produced them (0 for observations)."""
+    from stationseries.session import cut_lineage
+    offsets = neighbor_difference_check(pairs, merged).select("station_id", "neighbor_id", "mean_diff")
+    state = cut_lineage(merged.select("station_id", "date", "T")
+                        .withColumn("filled", F.lit(False)).withColumn("rounds", F.lit(0)))
+    for r in range(1, max_rounds + 1):
+        known = state.filter(F.col("T").isNotNull()).select(
+            F.col("station_id").alias("neighbor_id"), "date", F.col("T").alias("_tn"))
+        proposals = (state.filter(F.col("T").isNull()).select("station_id", "date")
+                     .join(offsets, "station_id").join(known, ["neighbor_id", "date"])
+                     .select("station_id", "date", (F.col("_tn") + F.col("mean_diff")).alias("_fill")))
+        proposals = cut_lineage(proposals)
+        if proposals.limit(1).count() == 0:
+            break
+        state = cut_lineage(
+            state.join(proposals, ["station_id", "date"], "left")
+            .select("station_id", "date", F.coalesce("T", "_fill").alias("T"),
+                    (F.col("filled") | F.col("_fill").isNotNull()).alias("filled"),
+                    F.when(F.col("_fill").isNotNull(), F.lit(r)).otherwise(F.col("rounds")).alias("rounds")))
+    return state

@@ -416,3 +416,30 @@ def station_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     ordered = number_in_date_order(merged, ["station_id"], "date", None)
     full = fx.add_feature_columns(fx.instability_frame(ordered, ["station_id"], repair=False))
     return fx.complete_cases(full, ["station_id"])
+
+
+# --- learned and statistical scores ------------------------------------------------------------
+
+def qc_suspect_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.operators import models
+    return models.qc_suspect_scores(read_table(spark, base_dir, "qc_reviews"), _daily(spark, base_dir))
+
+
+def next_day_temperature_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.operators import models
+    sig = cut_lineage(fx.add_feature_columns(_signals(spark, base_dir)))
+    return models.next_day_temperature(sig)
+
+
+def daily_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stationseries.operators import models
+    return models.daily_anomaly_scores(cut_lineage(_merged(spark, base_dir)))
+
+
+def homogeneity_breakpoints(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stations.homogeneity_breakpoints(stations.annual_station_summary(_merged(spark, base_dir)))
+
+
+def neighbor_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    pairs = cut_lineage(stations.nearest_neighbor_station(read_table(spark, base_dir, "stations")))
+    return stations.neighbor_gap_fill(cut_lineage(_merged(spark, base_dir)), pairs)

@@ -443,3 +443,26 @@ def homogeneity_breakpoints(spark: SparkSession, base_dir: str) -> DataFrame:
 def neighbor_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = cut_lineage(stations.nearest_neighbor_station(read_table(spark, base_dir, "stations")))
     return stations.neighbor_gap_fill(cut_lineage(_merged(spark, base_dir)), pairs)
+
+
+# --- incremental and streaming deliveries ---------------------------------------------------
+
+def streaming_delivery_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    import hashlib
+
+    from stationseries.sources.tables import table_path
+    from stationseries.streaming import deliveries
+    source = table_path(base_dir, "daily_obs")
+    out = _out(spark, "delivery_profile/" + hashlib.sha1(source.encode()).hexdigest()[:12])
+    return deliveries.run_delivery_profile(spark, _single_file_glob(source), f"{out}/tables", f"{out}/checkpoint")
+
+
+def incremental_feature_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    import hashlib
+
+    from stationseries.sources.tables import table_path
+    from stationseries.streaming import deliveries
+    out = _out(spark, "incremental/" + hashlib.sha1(table_path(base_dir, "daily_obs").encode()).hexdigest()[:12])
+    deliveries.refresh_features(_daily(spark, base_dir), read_table(spark, base_dir, "obs_files"),
+                                f"{out}/feature_table", f"{out}/processed_files", batch_files=8)
+    return deliveries.read_feature_table(spark, f"{out}/feature_table")

@@ -30,7 +30,7 @@ def _assign(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
 
 def kmeans_clusters(profiles: DataFrame, k: int = 4, max_iterations: int = 100) -> DataFrame:
     """Lloyd iterations from the profiles of the ``k`` smallest station ids until no assignment
-    changes. Only the ``k`` centres (k x 12 numbers) travel to the driver between rounds."""
+    changes. Only the ``k`` centres (k x 12 numbers) are collected between iterations."""
     from stationseries.session import cut_lineage
     profiles = cut_lineage(profiles)
     seeds = profiles.orderBy("station_id").limit(k).collect()

@@ -10,6 +10,7 @@ def _lines(spark, files):
 
 
 def test_parse_binds_by_name_and_nulls_tokens(spark):
+    # made-up deliveries for the test, with junk fields, quotes and a trailing carriage return
     lines = _lines(spark, {
         1: ["DATE,T,Tmax,Tmin,RH,Precipitation", "01-01-01,10.5,14.0,7.0,71,0.0", "2-1-01,,13.0,6.0,NA,",
             '03-01-01, 9.0 ,5.0,"6.5",nan,2.25\r', "04-01-01,err,-,inf,1e2,N/A", ""],

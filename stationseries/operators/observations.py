@@ -118,3 +118,68 @@ def repaired_observations(daily: DataFrame, chunk_rows: int = series.DEFAULT_CHU
     ordered = chronological_order(daily, pivot, cutoff, keep_measures=True)
     frame = repaired_frame(ordered, FILE_KEYS, chunk_rows, back=0, ahead=0, materialize=True)
     return frame.filter(F.col(series.CORE)).select(*REPAIRED_COLUMNS)
+
+
+# --- the same steps as SQL (DuckDB dialect), over a view named daily_obs ----------------------
+
+# Common table expressions: distinct lines, file sizes, century-rule dates, date order, repairs.
+LINES_CTE = r"""
+lines AS (
+  SELECT DISTINCT station_id, file_id, row_pos, date_raw,
+    CASE WHEN isnan(T) OR isinf(T) THEN NULL ELSE T END AS T,
+    CASE WHEN isnan(Tmax) OR isinf(Tmax) THEN NULL ELSE Tmax END AS Tmax,
+    CASE WHEN isnan(Tmin) OR isinf(Tmin) THEN NULL ELSE Tmin END AS Tmin,
+    CASE WHEN isnan(RH) OR isinf(RH) THEN NULL ELSE RH END AS RH,
+    CASE WHEN isnan(Precipitation) OR isinf(Precipitation) THEN NULL ELSE Precipitation END AS Precipitation
+  FROM daily_obs
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY file_id) AS n_rows FROM lines),
+fields AS (
+  SELECT *,
+    try_cast(nullif(regexp_extract(date_raw, '^\s*([0-9]+)\s*-\s*([0-9]+)\s*-\s*([0-9]+)\s*$', 1), '') AS BIGINT) AS dd,
+    try_cast(nullif(regexp_extract(date_raw, '^\s*([0-9]+)\s*-\s*([0-9]+)\s*-\s*([0-9]+)\s*$', 2), '') AS BIGINT) AS mm,
+    try_cast(nullif(regexp_extract(date_raw, '^\s*([0-9]+)\s*-\s*([0-9]+)\s*-\s*([0-9]+)\s*$', 3), '') AS BIGINT) AS yy
+  FROM sized
+),
+years AS (
+  SELECT *, CASE WHEN yy >= 100 THEN NULL WHEN yy >= 24 THEN 1900 + yy WHEN yy = 0 THEN 2000
+                 WHEN CAST(row_pos AS DOUBLE) < 0.8e0 * n_rows THEN 1900 + yy ELSE 2000 + yy END AS year
+  FROM fields
+),
+standardized AS (
+  SELECT station_id, file_id, row_pos, date_raw, n_rows, T, Tmax, Tmin, RH, Precipitation,
+    CASE WHEN year IS NOT NULL AND mm BETWEEN 1 AND 12 AND dd BETWEEN 1 AND 31
+         THEN try_cast(printf('%04d-%02d-%02d', year, mm, dd) AS DATE) END AS date
+  FROM years
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY date, row_pos) - 1 AS seq
+  FROM standardized WHERE date IS NOT NULL
+),
+r1 AS (SELECT * REPLACE (CASE WHEN Tmax < Tmin THEN T + (T - Tmin) ELSE Tmax END AS Tmax) FROM ordered),
+r2 AS (SELECT * REPLACE (CASE WHEN T IS NULL AND Tmax > Tmin THEN (Tmax + Tmin) / 2 ELSE T END AS T) FROM r1),
+r3 AS (SELECT * REPLACE (CASE WHEN Tmin IS NULL OR (Tmax > T AND Tmin > T) THEN T - (Tmax - T) ELSE Tmin END AS Tmin) FROM r2),
+repaired AS (
+  SELECT * REPLACE (coalesce(Precipitation, 0e0) AS Precipitation,
+    last_value(RH IGNORE NULLS) OVER (PARTITION BY file_id ORDER BY seq
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS RH)
+  FROM r3
+)
+"""
+
+STANDARDIZED_DATES_SQL = "WITH " + LINES_CTE + """
+SELECT station_id, file_id, row_pos, date_raw, n_rows, date, strftime(date, '%Y-%m-%d') AS iso_date
+FROM standardized
+"""
+
+DATE_REJECTS_SQL = "WITH " + LINES_CTE + """
+SELECT station_id, file_id, row_pos, date_raw FROM standardized WHERE date IS NULL
+"""
+
+CHRONOLOGICAL_ORDER_SQL = "WITH " + LINES_CTE + """
+SELECT station_id, file_id, row_pos, date, seq FROM ordered
+"""
+
+REPAIRED_OBSERVATIONS_SQL = "WITH " + LINES_CTE + """
+SELECT station_id, file_id, row_pos, date, seq, T, Tmax, Tmin, RH, Precipitation FROM repaired
+"""

@@ -117,3 +117,85 @@ def late_deliveries(profile: DataFrame, files: DataFrame, min_days: int = 365) -
             .filter(F.col("received_at") > start + F.make_dt_interval(F.lit(min_days)))
             .select("file_id", "station_id", "last_date", "received_at",
                     F.timestamp_diff("DAY", start, F.col("received_at")).cast("bigint").alias("lag_days")))
+
+
+# --- the same reports as SQL (DuckDB dialect), over views named like the tables -------------
+
+INGEST_PROFILE_SQL = "WITH " + observations.LINES_CTE + """,
+stored AS (SELECT file_id, count(*) AS n_stored FROM daily_obs GROUP BY file_id)
+SELECT max(s.station_id) AS station_id, s.file_id, max(st.n_stored) AS n_stored, count(*) AS n_rows,
+  max(st.n_stored) - count(*) AS n_repeated, count(s.date) AS n_valid_dates,
+  min(s.date) AS first_date, max(s.date) AS last_date, count(s.date) > 0 AS usable
+FROM standardized s JOIN stored st USING (file_id)
+GROUP BY s.file_id
+"""
+
+DUPLICATE_DATES_SQL = "WITH " + observations.LINES_CTE + """
+SELECT file_id, date, count(*) AS n_lines, min(row_pos) AS first_row_pos, max(row_pos) AS last_row_pos
+FROM standardized WHERE date IS NOT NULL
+GROUP BY file_id, date HAVING count(*) >= 2
+"""
+
+HEAD_SAMPLE_SQL = "WITH " + observations.LINES_CTE + """,
+ranked AS (
+  SELECT file_id, row_pos, date_raw,
+    row_number() OVER (PARTITION BY file_id ORDER BY row_pos) AS r,
+    count(date) OVER (PARTITION BY file_id) AS n_dated
+  FROM standardized
+)
+SELECT file_id, row_pos, date_raw FROM ranked WHERE r <= CASE WHEN n_dated > 0 THEN 5 ELSE 10 END
+"""
+
+CENTURY_ORDER_AUDIT_SQL = "WITH " + observations.LINES_CTE + """,
+prev AS (
+  SELECT file_id, row_pos, date, lag(date) OVER (PARTITION BY file_id ORDER BY row_pos) AS prev_date
+  FROM standardized WHERE date IS NOT NULL
+)
+SELECT file_id, row_pos, date, prev_date, CAST(prev_date - date AS BIGINT) AS days_back
+FROM prev WHERE date < prev_date
+"""
+
+DATE_GAP_REPORT_SQL = "WITH " + observations.LINES_CTE + """,
+prev AS (SELECT file_id, row_pos, date, lag(date) OVER (PARTITION BY file_id ORDER BY seq) AS prev_date FROM ordered)
+SELECT file_id, row_pos, prev_date AS gap_start, date AS gap_end, CAST(date - prev_date - 1 AS BIGINT) AS missing_days
+FROM prev WHERE date - prev_date > 1
+"""
+
+VALUE_RANGES_SQL = "WITH " + observations.LINES_CTE + """
+SELECT file_id, min(T) AS min_T, max(T) AS max_T, min(Tmax) AS min_Tmax, max(Tmax) AS max_Tmax,
+  min(Tmin) AS min_Tmin, max(Tmin) AS max_Tmin, min(RH) AS min_RH, max(RH) AS max_RH,
+  min(Precipitation) AS min_Precipitation, max(Precipitation) AS max_Precipitation
+FROM repaired GROUP BY file_id
+"""
+
+NULL_COUNTS_SQL = "WITH " + observations.LINES_CTE + """
+SELECT file_id, count(*) FILTER (WHERE T IS NULL) AS nulls_T, count(*) FILTER (WHERE Tmax IS NULL) AS nulls_Tmax,
+  count(*) FILTER (WHERE Tmin IS NULL) AS nulls_Tmin, count(*) FILTER (WHERE RH IS NULL) AS nulls_RH,
+  count(*) FILTER (WHERE Precipitation IS NULL) AS nulls_Precipitation
+FROM repaired GROUP BY file_id
+"""
+
+REPAIR_AUDIT_SQL = "WITH " + observations.LINES_CTE + """,
+flags AS (
+  SELECT o.file_id, o.seq,
+    coalesce(o.Tmax < o.Tmin, false) AS f1,
+    coalesce(o.T IS NULL AND r1.Tmax > o.Tmin, false) AS f2,
+    coalesce(o.Tmin IS NULL OR (r1.Tmax > r2.T AND o.Tmin > r2.T), false) AS f3,
+    o.Precipitation IS NULL AS f4, o.RH IS NULL AS rh_missing, rp.RH IS NULL AS rh_unfilled
+  FROM ordered o JOIN r1 USING (file_id, row_pos) JOIN r2 USING (file_id, row_pos) JOIN repaired rp USING (file_id, row_pos)
+)
+SELECT file_id, count(*) AS n_dated, count(*) FILTER (WHERE f1) AS n_tmax_fixed,
+  count(*) FILTER (WHERE f2) AS n_t_imputed, count(*) FILTER (WHERE f3) AS n_tmin_fixed,
+  count(*) FILTER (WHERE f4) AS n_precip_filled,
+  count(*) FILTER (WHERE rh_missing AND NOT rh_unfilled) AS n_rh_filled,
+  count(*) FILTER (WHERE rh_unfilled) AS n_rh_unfilled
+FROM flags GROUP BY file_id
+"""
+
+LATE_DELIVERIES_SQL = "WITH " + observations.LINES_CTE + """,
+profile AS (SELECT file_id, max(date) AS last_date FROM standardized GROUP BY file_id HAVING count(date) > 0)
+SELECT p.file_id, f.station_id, p.last_date, f.received_at,
+  CAST(floor(date_diff('microsecond', CAST(p.last_date AS TIMESTAMP), f.received_at) / 86400e6) AS BIGINT) AS lag_days
+FROM profile p JOIN obs_files f USING (file_id)
+WHERE f.received_at > CAST(p.last_date AS TIMESTAMP) + INTERVAL 365 DAY
+"""

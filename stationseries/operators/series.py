@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 BACK = 29
 # Widest look-ahead: the 30-row centred mean reaches 14 rows ahead.
 AHEAD = 14
-# Rows per chunk; a chunk of a century of days fits easily in one task.
-DEFAULT_CHUNK_ROWS = 50_000
+# Rows per chunk: small enough that even a few series spread evenly over the tasks, large
+# enough that the copied halo rows (43 per chunk) stay under one percent.
+DEFAULT_CHUNK_ROWS = 5_000
 
 CHUNK = "_chunk"
 CORE = "_core"

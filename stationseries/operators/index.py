@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationseries.functions.measures import seasonal_transition, z
+from stationseries.operators.observations import LINES_CTE
 
 THERMAL_WEIGHTS = {"t_sd7": 0.3, "t_shock": 0.25, "range_anomaly": 0.25, "t_gradient": 0.2}
 MOISTURE_WEIGHTS = {"rh_sd7": 0.25, "rh_shock": 0.2, "vpd_sd3": 0.3, "precip_sd7": 0.15, "wet_switch": 0.1}
@@ -66,3 +67,22 @@ def add_scaled_index(df: DataFrame, keys: Sequence[str], raw: str = "cii_raw",
     return (df.join(bounds, list(keys))
             .withColumn(out, F.try_divide(F.col(raw) - F.col("_lo"), F.col("_hi") - F.col("_lo")) * 100)
             .drop("_lo", "_hi"))
+
+
+# --- normals and anomalies as SQL (DuckDB dialect), over a view named daily_obs -------------
+
+def _normals_cte() -> str:
+    return "WITH " + LINES_CTE + """,
+normals AS (
+  SELECT file_id, dayofyear(date) AS doy, avg(T) AS t_normal, avg(RH) AS rh_normal, count(*) AS n_lines
+  FROM repaired GROUP BY file_id, dayofyear(date)
+)
+"""
+
+
+SEASONAL_NORMALS_SQL = _normals_cte() + "SELECT file_id, doy, t_normal, rh_normal, n_lines FROM normals"
+
+SEASONAL_ANOMALIES_SQL = _normals_cte() + """
+SELECT r.file_id, r.row_pos, n.doy, abs(r.T - n.t_normal) AS t_anomaly, abs(r.RH - n.rh_normal) AS rh_anomaly
+FROM repaired r JOIN normals n ON r.file_id = n.file_id AND dayofyear(r.date) = n.doy
+"""

@@ -19,6 +19,7 @@ from stationseries.functions.measures import (
     saturation_vapor_pressure,
     z,
 )
+from stationseries.operators.observations import LINES_CTE
 from stationseries.operators.series import CHUNK, CORE, frame, full
 
 SIGNAL_COLUMNS = [
@@ -97,3 +98,95 @@ def add_window_signals(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("t_gradient", F.abs(F.col("m_now") - F.col("m_before")))
         .drop(CHUNK, CORE)
     )
+
+
+# --- the same signals as SQL (DuckDB dialect), over a view named daily_obs -------------------
+#
+# Each statement extends the repair steps of ``observations.LINES_CTE`` with the row quantities
+# and one window per signal over (file_id ORDER BY seq); a frame statistic is kept only when its
+# count of non-null values equals the frame width, as in :func:`stationseries.operators.series.full`.
+
+def _bound(offset: int) -> str:
+    if offset < 0:
+        return f"{-offset} PRECEDING"
+    if offset > 0:
+        return f"{offset} FOLLOWING"
+    return "CURRENT ROW"
+
+
+def _frame_sql(start: int, end: int) -> str:
+    return f"PARTITION BY file_id ORDER BY seq ROWS BETWEEN {_bound(start)} AND {_bound(end)}"
+
+
+def _full_sql(agg: str, x: str, start: int, end: int) -> str:
+    frame = _frame_sql(start, end)
+    return f"CASE WHEN count({x}) OVER ({frame}) = {end - start + 1} THEN {agg}({x}) OVER ({frame}) END"
+
+
+def _lag_sql(x: str, n: int = 1) -> str:
+    return f"lag({x}, {n}) OVER (PARTITION BY file_id ORDER BY seq)"
+
+
+QUANTITIES_CTE = r""",
+quantities AS (
+  SELECT *, Tmax - Tmin AS temp_range,
+    6.11 * exp(17.27 * T / nullif(T + 237.3, 0)) AS e_sat,
+    T + (RH - 50) * 0.2 AS air_mass,
+    Precipitation > 0.5 AS wet
+  FROM repaired
+),
+rowwise AS (
+  SELECT *, e_sat * (RH / 100) AS e_act, e_sat - e_sat * (RH / 100) AS vpd FROM quantities
+)
+"""
+
+_CORR10 = (
+    f"CASE WHEN count(T + RH) OVER ({_frame_sql(-9, 0)}) = 10 THEN "
+    f"covar_samp(T, RH) OVER ({_frame_sql(-9, 0)}) / nullif(stddev_samp(T) OVER ({_frame_sql(-9, 0)}) "
+    f"* stddev_samp(RH) OVER ({_frame_sql(-9, 0)}), 0) END"
+)
+
+SIGNALS_CTE = QUANTITIES_CTE + f""",
+signals AS (
+  SELECT *,
+    {_full_sql('avg', 'T', -1, 1)} AS T_ma3,
+    {_full_sql('avg', 'T', -3, 3)} AS T_ma7,
+    {_full_sql('avg', 'T', -15, 14)} AS T_ma30,
+    {_full_sql('avg', 'RH', -3, 3)} AS RH_ma7,
+    {_full_sql('stddev_samp', 'T', -6, 0)} AS t_sd7,
+    {_full_sql('stddev_samp', 'RH', -6, 0)} AS rh_sd7,
+    {_full_sql('stddev_samp', 'vpd', -2, 0)} AS vpd_sd3,
+    {_full_sql('stddev_samp', 'Precipitation', -6, 0)} AS precip_sd7,
+    {_full_sql('stddev_samp', 'air_mass', -4, 0)} AS air_mass_sd5,
+    abs(T - {_lag_sql('T')}) AS t_shock,
+    abs(RH - {_lag_sql('RH')}) AS rh_shock,
+    abs(air_mass - {_lag_sql('air_mass')}) AS air_mass_shock,
+    {_full_sql('median', 'temp_range', -29, 0)} AS range_median30,
+    {_full_sql('avg', 'T', -2, 0)} AS m_now,
+    {_full_sql('avg', 'T', -5, -3)} AS m_before,
+    CAST(wet <> coalesce({_lag_sql('wet')}, false) AS INTEGER) AS wet_switch,
+    coalesce({_CORR10}, 0) AS t_rh_corr10,
+    abs((T - {_lag_sql('T')}) + (RH - {_lag_sql('RH')}) * 0.1) AS front_proxy
+  FROM rowwise
+),
+breakdown AS (
+  SELECT *, coalesce(abs(t_rh_corr10 - {_lag_sql('t_rh_corr10', 5)}), 0) AS corr_breakdown FROM signals
+)
+"""
+
+
+def _signals_sql(columns: str) -> str:
+    return "WITH " + LINES_CTE + SIGNALS_CTE + f"SELECT file_id, row_pos, seq, {columns} FROM breakdown"
+
+
+VAPOR_PRESSURE_DEFICIT_SQL = _signals_sql("e_sat, e_act, vpd")
+AIR_MASS_INDICATOR_SQL = _signals_sql("air_mass")
+CENTERED_MEANS_SQL = _signals_sql("T_ma3, T_ma7, T_ma30, RH_ma7")
+ROLLING_VOLATILITY_SQL = _signals_sql("t_sd7, rh_sd7, vpd_sd3, precip_sd7, air_mass_sd5")
+STEP_SHOCKS_SQL = _signals_sql("t_shock, rh_shock, air_mass_shock")
+RANGE_ANOMALY_SQL = _signals_sql("temp_range, range_median30, abs(temp_range - range_median30) AS range_anomaly")
+TEMP_GRADIENT_SQL = _signals_sql("abs(m_now - m_before) AS t_gradient")
+DRY_WET_SWITCH_SQL = _signals_sql("wet_switch")
+ROLLING_CORRELATION_SQL = _signals_sql("t_rh_corr10")
+CORRELATION_BREAKDOWN_SQL = _signals_sql("corr_breakdown")
+FRONT_PROXY_SQL = _signals_sql("front_proxy")

@@ -1,6 +1,6 @@
 import pytest
 
-from stationseries.operators import observations, quality
+from stationseries.operators import index, observations, quality, signals
 from stationseries.plans import jobs
 from tests.oracle import assert_same, duck
 
@@ -18,6 +18,19 @@ CASES = [
     ("null_counts", jobs.null_counts, quality.NULL_COUNTS_SQL, ["file_id"]),
     ("repair_audit", jobs.repair_audit, quality.REPAIR_AUDIT_SQL, ["file_id"]),
     ("late_deliveries", jobs.late_deliveries, quality.LATE_DELIVERIES_SQL, ["file_id"]),
+    ("vapor_pressure_deficit", jobs.vapor_pressure_deficit, signals.VAPOR_PRESSURE_DEFICIT_SQL, ["file_id", "row_pos"]),
+    ("air_mass_indicator", jobs.air_mass_indicator, signals.AIR_MASS_INDICATOR_SQL, ["file_id", "row_pos"]),
+    ("centered_means", jobs.centered_means, signals.CENTERED_MEANS_SQL, ["file_id", "row_pos"]),
+    ("rolling_volatility", jobs.rolling_volatility, signals.ROLLING_VOLATILITY_SQL, ["file_id", "row_pos"]),
+    ("step_shocks", jobs.step_shocks, signals.STEP_SHOCKS_SQL, ["file_id", "row_pos"]),
+    ("range_anomaly", jobs.range_anomaly, signals.RANGE_ANOMALY_SQL, ["file_id", "row_pos"]),
+    ("temp_gradient", jobs.temp_gradient, signals.TEMP_GRADIENT_SQL, ["file_id", "row_pos"]),
+    ("dry_wet_switch", jobs.dry_wet_switch, signals.DRY_WET_SWITCH_SQL, ["file_id", "row_pos"]),
+    ("rolling_correlation", jobs.rolling_correlation, signals.ROLLING_CORRELATION_SQL, ["file_id", "row_pos"]),
+    ("correlation_breakdown", jobs.correlation_breakdown, signals.CORRELATION_BREAKDOWN_SQL, ["file_id", "row_pos"]),
+    ("front_proxy", jobs.front_proxy, signals.FRONT_PROXY_SQL, ["file_id", "row_pos"]),
+    ("seasonal_normals", jobs.seasonal_normals, index.SEASONAL_NORMALS_SQL, ["file_id", "doy"]),
+    ("seasonal_anomalies", jobs.seasonal_anomalies, index.SEASONAL_ANOMALIES_SQL, ["file_id", "row_pos"]),
 ]
 
 

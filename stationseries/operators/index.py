@@ -86,3 +86,50 @@ SEASONAL_ANOMALIES_SQL = _normals_cte() + """
 SELECT r.file_id, r.row_pos, n.doy, abs(r.T - n.t_normal) AS t_anomaly, abs(r.RH - n.rh_normal) AS rh_anomaly
 FROM repaired r JOIN normals n ON r.file_id = n.file_id AND dayofyear(r.date) = n.doy
 """
+
+
+def _weighted_sql(weights: dict[str, float]) -> str:
+    return " + ".join(f"coalesce({name}, 0) * {w}" for name, w in weights.items())
+
+
+def _index_sql(columns: str) -> str:
+    """The four components, the raw index and its 0-100 scaling over each file, as SQL."""
+    from stationseries.operators.signals import SIGNALS_CTE
+    return "WITH " + LINES_CTE + SIGNALS_CTE + f""",
+normals AS (
+  SELECT file_id, dayofyear(date) AS doy, avg(T) AS t_normal, avg(RH) AS rh_normal
+  FROM repaired GROUP BY file_id, dayofyear(date)
+),
+terms AS (
+  SELECT b.*, abs(temp_range - range_median30) AS range_anomaly, abs(m_now - m_before) AS t_gradient,
+    abs(b.T - n.t_normal) AS t_anomaly, abs(b.RH - n.rh_normal) AS rh_anomaly,
+    sin(4 * pi() * n.doy / 365.25) AS _s
+  FROM breakdown b JOIN normals n ON b.file_id = n.file_id AND dayofyear(b.date) = n.doy
+),
+with_transition AS (SELECT *, _s * _s AS transition FROM terms),
+components AS (
+  SELECT *,
+    {_weighted_sql(THERMAL_WEIGHTS)} AS thermal,
+    {_weighted_sql(MOISTURE_WEIGHTS)} AS moisture,
+    {_weighted_sql(REGIME_WEIGHTS)} AS regime,
+    {_weighted_sql(SEASONAL_WEIGHTS)} AS seasonal
+  FROM with_transition
+),
+indexed AS (
+  SELECT *, {_weighted_sql(INDEX_WEIGHTS)} AS cii_raw FROM components
+),
+scaled AS (
+  SELECT *, (cii_raw - min(cii_raw) OVER (PARTITION BY file_id))
+    / nullif(max(cii_raw) OVER (PARTITION BY file_id) - min(cii_raw) OVER (PARTITION BY file_id), 0) * 100
+    AS climate_instability_index
+  FROM indexed
+)
+SELECT file_id, row_pos, {columns} FROM scaled
+"""
+
+
+THERMAL_INSTABILITY_SQL = _index_sql("thermal")
+MOISTURE_INSTABILITY_SQL = _index_sql("moisture")
+REGIME_INSTABILITY_SQL = _index_sql("regime")
+SEASONAL_INSTABILITY_SQL = _index_sql("transition, seasonal")
+INSTABILITY_INDEX_SQL = _index_sql("date, cii_raw, climate_instability_index")

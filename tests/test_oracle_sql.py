@@ -31,6 +31,11 @@ CASES = [
     ("front_proxy", jobs.front_proxy, signals.FRONT_PROXY_SQL, ["file_id", "row_pos"]),
     ("seasonal_normals", jobs.seasonal_normals, index.SEASONAL_NORMALS_SQL, ["file_id", "doy"]),
     ("seasonal_anomalies", jobs.seasonal_anomalies, index.SEASONAL_ANOMALIES_SQL, ["file_id", "row_pos"]),
+    ("thermal_instability", jobs.thermal_instability, index.THERMAL_INSTABILITY_SQL, ["file_id", "row_pos"]),
+    ("moisture_instability", jobs.moisture_instability, index.MOISTURE_INSTABILITY_SQL, ["file_id", "row_pos"]),
+    ("regime_instability", jobs.regime_instability, index.REGIME_INSTABILITY_SQL, ["file_id", "row_pos"]),
+    ("seasonal_instability", jobs.seasonal_instability, index.SEASONAL_INSTABILITY_SQL, ["file_id", "row_pos"]),
+    ("instability_index", jobs.instability_index, index.INSTABILITY_INDEX_SQL, ["file_id", "row_pos"]),
 ]
 
 

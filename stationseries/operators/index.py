@@ -92,8 +92,9 @@ def _weighted_sql(weights: dict[str, float]) -> str:
     return " + ".join(f"coalesce({name}, 0) * {w}" for name, w in weights.items())
 
 
-def _index_sql(columns: str) -> str:
-    """The four components, the raw index and its 0-100 scaling over each file, as SQL."""
+def index_cte() -> str:
+    """Common table expressions ending in ``scaled``: every dated line with its signals, the four
+    components, the raw index and its 0-100 scaling over each file."""
     from stationseries.operators.signals import SIGNALS_CTE
     return "WITH " + LINES_CTE + SIGNALS_CTE + f""",
 normals AS (
@@ -124,10 +125,13 @@ scaled AS (
     AS climate_instability_index
   FROM indexed
 )
-SELECT file_id, row_pos, {columns} FROM scaled
 """
 
 
+def _index_sql(columns: str) -> str:
+    return index_cte() + f"SELECT file_id, row_pos, {columns} FROM scaled"
+
+
 THERMAL_INSTABILITY_SQL = _index_sql("thermal")
 MOISTURE_INSTABILITY_SQL = _index_sql("moisture")
 REGIME_INSTABILITY_SQL = _index_sql("regime")

@@ -114,16 +114,16 @@ def _bound(offset: int) -> str:
     return "CURRENT ROW"
 
 
-def _frame_sql(start: int, end: int) -> str:
+def frame_sql(start: int, end: int) -> str:
     return f"PARTITION BY file_id ORDER BY seq ROWS BETWEEN {_bound(start)} AND {_bound(end)}"
 
 
-def _full_sql(agg: str, x: str, start: int, end: int) -> str:
-    frame = _frame_sql(start, end)
+def full_sql(agg: str, x: str, start: int, end: int) -> str:
+    frame = frame_sql(start, end)
     return f"CASE WHEN count({x}) OVER ({frame}) = {end - start + 1} THEN {agg}({x}) OVER ({frame}) END"
 
 
-def _lag_sql(x: str, n: int = 1) -> str:
+def lag_sql(x: str, n: int = 1) -> str:
     return f"lag({x}, {n}) OVER (PARTITION BY file_id ORDER BY seq)"
 
 
@@ -141,36 +141,36 @@ rowwise AS (
 """
 
 _CORR10 = (
-    f"CASE WHEN count(T + RH) OVER ({_frame_sql(-9, 0)}) = 10 THEN "
-    f"covar_samp(T, RH) OVER ({_frame_sql(-9, 0)}) / nullif(stddev_samp(T) OVER ({_frame_sql(-9, 0)}) "
-    f"* stddev_samp(RH) OVER ({_frame_sql(-9, 0)}), 0) END"
+    f"CASE WHEN count(T + RH) OVER ({frame_sql(-9, 0)}) = 10 THEN "
+    f"covar_samp(T, RH) OVER ({frame_sql(-9, 0)}) / nullif(stddev_samp(T) OVER ({frame_sql(-9, 0)}) "
+    f"* stddev_samp(RH) OVER ({frame_sql(-9, 0)}), 0) END"
 )
 
 SIGNALS_CTE = QUANTITIES_CTE + f""",
 signals AS (
   SELECT *,
-    {_full_sql('avg', 'T', -1, 1)} AS T_ma3,
-    {_full_sql('avg', 'T', -3, 3)} AS T_ma7,
-    {_full_sql('avg', 'T', -15, 14)} AS T_ma30,
-    {_full_sql('avg', 'RH', -3, 3)} AS RH_ma7,
-    {_full_sql('stddev_samp', 'T', -6, 0)} AS t_sd7,
-    {_full_sql('stddev_samp', 'RH', -6, 0)} AS rh_sd7,
-    {_full_sql('stddev_samp', 'vpd', -2, 0)} AS vpd_sd3,
-    {_full_sql('stddev_samp', 'Precipitation', -6, 0)} AS precip_sd7,
-    {_full_sql('stddev_samp', 'air_mass', -4, 0)} AS air_mass_sd5,
-    abs(T - {_lag_sql('T')}) AS t_shock,
-    abs(RH - {_lag_sql('RH')}) AS rh_shock,
-    abs(air_mass - {_lag_sql('air_mass')}) AS air_mass_shock,
-    {_full_sql('median', 'temp_range', -29, 0)} AS range_median30,
-    {_full_sql('avg', 'T', -2, 0)} AS m_now,
-    {_full_sql('avg', 'T', -5, -3)} AS m_before,
-    CAST(wet <> coalesce({_lag_sql('wet')}, false) AS INTEGER) AS wet_switch,
+    {full_sql('avg', 'T', -1, 1)} AS T_ma3,
+    {full_sql('avg', 'T', -3, 3)} AS T_ma7,
+    {full_sql('avg', 'T', -15, 14)} AS T_ma30,
+    {full_sql('avg', 'RH', -3, 3)} AS RH_ma7,
+    {full_sql('stddev_samp', 'T', -6, 0)} AS t_sd7,
+    {full_sql('stddev_samp', 'RH', -6, 0)} AS rh_sd7,
+    {full_sql('stddev_samp', 'vpd', -2, 0)} AS vpd_sd3,
+    {full_sql('stddev_samp', 'Precipitation', -6, 0)} AS precip_sd7,
+    {full_sql('stddev_samp', 'air_mass', -4, 0)} AS air_mass_sd5,
+    abs(T - {lag_sql('T')}) AS t_shock,
+    abs(RH - {lag_sql('RH')}) AS rh_shock,
+    abs(air_mass - {lag_sql('air_mass')}) AS air_mass_shock,
+    {full_sql('median', 'temp_range', -29, 0)} AS range_median30,
+    {full_sql('avg', 'T', -2, 0)} AS m_now,
+    {full_sql('avg', 'T', -5, -3)} AS m_before,
+    CAST(wet <> coalesce({lag_sql('wet')}, false) AS INTEGER) AS wet_switch,
     coalesce({_CORR10}, 0) AS t_rh_corr10,
-    abs((T - {_lag_sql('T')}) + (RH - {_lag_sql('RH')}) * 0.1) AS front_proxy
+    abs((T - {lag_sql('T')}) + (RH - {lag_sql('RH')}) * 0.1) AS front_proxy
   FROM rowwise
 ),
 breakdown AS (
-  SELECT *, coalesce(abs(t_rh_corr10 - {_lag_sql('t_rh_corr10', 5)}), 0) AS corr_breakdown FROM signals
+  SELECT *, coalesce(abs(t_rh_corr10 - {lag_sql('t_rh_corr10', 5)}), 0) AS corr_breakdown FROM signals
 )
 """
 

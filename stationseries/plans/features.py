@@ -83,3 +83,36 @@ def climate_feature_table(daily: DataFrame, chunk_rows: int = series.DEFAULT_CHU
     """The cleaned feature table of every file: ids, DATE, 24 features and the index."""
     full = add_feature_columns(file_instability(daily, chunk_rows, pivot, cutoff))
     return complete_cases(full, FILE_ID_COLUMNS)
+
+
+# --- the feature table as SQL (DuckDB dialect), over a view named daily_obs -------------------
+
+def _feature_table_sql() -> str:
+    from stationseries.operators.index import index_cte
+    from stationseries.operators.signals import full_sql, lag_sql
+    asymmetry = """CASE WHEN _ratio < 0 THEN 0.0 WHEN _ratio > 1 THEN 1.0 ELSE _ratio END"""
+    return index_cte() + f""",
+published AS (
+  SELECT station_id, file_id, row_pos, strftime(date, '%Y-%m-%d') AS DATE, T, Tmax, Tmin, RH, Precipitation,
+    temp_range, (Tmax + Tmin) / 2 AS temp_midpoint,
+    CASE WHEN (Tmax - Tmin) + 0.01 = 0
+         THEN (CASE WHEN T - Tmin > 0 THEN 1.0 WHEN T - Tmin < 0 THEN 0.0 END)
+         ELSE (T - Tmin) / ((Tmax - Tmin) + 0.01) END AS _ratio,
+    {lag_sql('T', 1)} AS T_lag1, {lag_sql('T', 3)} AS T_lag3, {lag_sql('T', 7)} AS T_lag7,
+    {lag_sql('Tmax', 1)} AS Tmax_lag1, {lag_sql('RH', 1)} AS RH_lag1, {lag_sql('Precipitation', 1)} AS precip_lag1,
+    T_ma3, T_ma7, T_ma30, RH_ma7,
+    {full_sql('sum', 'Precipitation', -6, 0)} AS precip_sum7,
+    {full_sql('sum', 'Precipitation', -29, 0)} AS precip_sum30,
+    sin(2 * pi() * month(date) / 12) AS month_sin, cos(2 * pi() * month(date) / 12) AS month_cos,
+    sin(2 * pi() * dayofyear(date) / 365.25) AS day_sin, cos(2 * pi() * dayofyear(date) / 365.25) AS day_cos,
+    climate_instability_index
+  FROM scaled
+)
+SELECT station_id, file_id, row_pos, DATE, T, Tmax, Tmin, RH, Precipitation, temp_range, temp_midpoint,
+  {asymmetry} AS temp_asymmetry, {", ".join(PUBLISHED[PUBLISHED.index("temp_asymmetry") + 1:])}
+FROM published
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in PUBLISHED if c != "temp_asymmetry")} AND _ratio IS NOT NULL
+"""
+
+
+CLIMATE_FEATURE_TABLE_SQL = _feature_table_sql()

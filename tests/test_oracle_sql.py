@@ -1,7 +1,7 @@
 import pytest
 
 from stationseries.operators import index, observations, quality, signals
-from stationseries.plans import jobs
+from stationseries.plans import features, jobs
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -36,6 +36,7 @@ CASES = [
     ("regime_instability", jobs.regime_instability, index.REGIME_INSTABILITY_SQL, ["file_id", "row_pos"]),
     ("seasonal_instability", jobs.seasonal_instability, index.SEASONAL_INSTABILITY_SQL, ["file_id", "row_pos"]),
     ("instability_index", jobs.instability_index, index.INSTABILITY_INDEX_SQL, ["file_id", "row_pos"]),
+    ("climate_feature_table", jobs.climate_feature_table, features.CLIMATE_FEATURE_TABLE_SQL, ["file_id", "row_pos"]),
 ]
 
 

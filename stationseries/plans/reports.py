@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationseries.operators import series
-from stationseries.plans.features import TARGET
+from stationseries.plans.features import CLIMATE_FEATURE_TABLE_SQL, TARGET
 
 
 def most_unstable_days(features: DataFrame, n: int = 10) -> DataFrame:
@@ -62,3 +62,26 @@ def dataset_summary(features: DataFrame, n_features: int = 25) -> DataFrame:
         F.min(TARGET).alias("cii_min"),
         F.max(TARGET).alias("cii_max"),
     )
+
+
+# --- the same reports as SQL (DuckDB dialect), over a view named daily_obs -------------------
+
+def _over_feature_table(select: str) -> str:
+    return f"WITH feature_table AS ({CLIMATE_FEATURE_TABLE_SQL})\n{select}"
+
+
+DATASET_SUMMARY_SQL = _over_feature_table("""
+SELECT file_id, count(*) AS n_rows, CAST(25 AS INTEGER) AS n_features,
+  min(CAST(DATE AS DATE)) AS first_date, max(CAST(DATE AS DATE)) AS last_date,
+  min(climate_instability_index) AS cii_min, max(climate_instability_index) AS cii_max
+FROM feature_table GROUP BY file_id
+""")
+
+MOST_UNSTABLE_DAYS_SQL = _over_feature_table("""
+SELECT file_id, rank, row_pos, DATE, climate_instability_index FROM (
+  SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id
+      ORDER BY climate_instability_index DESC, DATE, row_pos) AS INTEGER) AS rank,
+    row_pos, DATE, climate_instability_index
+  FROM feature_table
+) WHERE rank <= 10
+""")

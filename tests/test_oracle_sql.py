@@ -1,7 +1,7 @@
 import pytest
 
 from stationseries.operators import index, observations, quality, signals
-from stationseries.plans import features, jobs
+from stationseries.plans import features, jobs, reports
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -37,6 +37,8 @@ CASES = [
     ("seasonal_instability", jobs.seasonal_instability, index.SEASONAL_INSTABILITY_SQL, ["file_id", "row_pos"]),
     ("instability_index", jobs.instability_index, index.INSTABILITY_INDEX_SQL, ["file_id", "row_pos"]),
     ("climate_feature_table", jobs.climate_feature_table, features.CLIMATE_FEATURE_TABLE_SQL, ["file_id", "row_pos"]),
+    ("dataset_summary", jobs.dataset_summary, reports.DATASET_SUMMARY_SQL, ["file_id"]),
+    ("most_unstable_days", jobs.most_unstable_days, reports.MOST_UNSTABLE_DAYS_SQL, ["file_id", "rank"]),
 ]
 
 

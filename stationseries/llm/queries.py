@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationseries.llm.bpe_codec import encode_and_decode
+from stationseries.llm.decontamination import find_benchmark_passages
+from stationseries.llm.near_duplicates import group_near_duplicates
+from stationseries.llm.personal_data import CERTAIN_KINDS, find_personal_data
+from stationseries.llm.sharding import shard_by_size
 from stationseries.llm.substring_dedup import remove_repeated_passages
 from stationseries.llm.suffix_dedup import remove_repeated_strings
 
@@ -23,3 +30,46 @@ def strings_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes removed from each document because 400 bytes in a row occur elsewhere."""
     found = remove_repeated_strings(_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_found(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in each document: counts and positions."""
+    found = find_personal_data(_table(spark, sf_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id", *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(of_kind(*CERTAIN_KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def documents_sharded(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal size."""
+    placed = shard_by_size(_table(spark, sf_dir, "documents"), shards=16)
+    return placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_encoded(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Byte-level BPE ids of each document, and what they decode to."""
+    found = encode_and_decode(_table(spark, sf_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_passages_found(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that repeat ten words in a row of a benchmark item."""
+    found = find_benchmark_passages(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicates_grouped(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles; the least id of each is kept."""
+    found = group_near_duplicates(_table(spark, sf_dir, "documents"), shingle_words=4)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from stationseries.llm.bpe_codec import encode_and_decode
 from stationseries.llm.decontamination import find_benchmark_passages
+from stationseries.llm.html_text import extract_main_text
 from stationseries.llm.near_duplicates import group_near_duplicates
 from stationseries.llm.personal_data import CERTAIN_KINDS, find_personal_data
+from stationseries.llm.quality_rules import judge_quality
 from stationseries.llm.sharding import shard_by_size
 from stationseries.llm.substring_dedup import remove_repeated_passages
 from stationseries.llm.suffix_dedup import remove_repeated_strings
@@ -73,3 +75,15 @@ def near_duplicates_grouped(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles; the least id of each is kept."""
     found = group_near_duplicates(_table(spark, sf_dir, "documents"), shingle_words=4)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def pages_extracted(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    found = extract_main_text(_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def documents_judged(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality measures of each document, and whether it is probably good."""
+    return judge_quality(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "probability")

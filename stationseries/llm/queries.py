@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stationseries.llm.bpe_codec import encode_and_decode
 from stationseries.llm.decontamination import find_benchmark_passages
 from stationseries.llm.html_text import extract_main_text
+from stationseries.llm.language_id import identify_language, learn_languages
 from stationseries.llm.near_duplicates import group_near_duplicates
 from stationseries.llm.personal_data import CERTAIN_KINDS, find_personal_data
 from stationseries.llm.quality_rules import judge_quality
@@ -87,3 +88,11 @@ def documents_judged(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures of each document, and whether it is probably good."""
     return judge_quality(_table(spark, sf_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "probability")
+
+
+def languages_identified(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learned from three of four folds of the labelled ones."""
+    documents = _table(spark, sf_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = learn_languages(documents.where(~held_out), os.environ["TOKENIZER_DIR"])
+    return identify_language(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

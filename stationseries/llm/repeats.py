@@ -8,8 +8,9 @@ What a hot passage costs is therefore one question for each block, however many
 Only few runs need to be asked about. Positions are sampled by a difference cover: for any two
 positions there is a shift below the cover's period that takes both into the sample. Two equal runs
 of `length` symbols thus hold an aligned pair of sampled positions, followed by equal anchors of
-`length - period + 1` symbols. First the anchors are asked about, then the full runs around those
-anchors that occur more than once.
+`length - period + 1` symbols. First the anchors are asked about. Around each repeated anchor its
+context is next, which holds all runs that contain the anchor: where it is repeated, they all are, and
+one block stands for all that share it. What is left to ask about are single runs at the edges.
 """
 
 from __future__ import annotations
@@ -28,11 +29,11 @@ from stationseries.llm.sequences import Runs
 #: Difference covers by period: every difference modulo the period occurs between two members.
 COVERS = {
     21: (3, 6, 7, 12, 14),
-    273: (1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256),
+    133: (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109),
 }
 
 QUESTIONS = "block long, step int, bucket int, hashes binary, several binary"
-ANSWERS = "block long, step int, bucket int, repeated binary"
+ANSWERS = "block long, step int, bucket int, repeated binary, first binary"
 
 
 @dataclass(frozen=True)
@@ -67,16 +68,21 @@ class RepeatFinder:
         def ask_anchors(table: pa.Table) -> pa.Table:
             return _Block(self, buckets, table).questions(1)
 
-        def ask_runs(table: pa.Table, answers: pa.Table) -> pa.Table:
+        def ask_contexts(table: pa.Table, answers: pa.Table) -> pa.Table:
             return _Block(self, buckets, table).questions(2, answers)
 
+        def ask_runs(table: pa.Table, answers: pa.Table) -> pa.Table:
+            return _Block(self, buckets, table).questions(3, answers)
+
         def mark(table: pa.Table, answers: pa.Table) -> pa.Table:
             own = _Block(self, buckets, table)
             return report(table, own.covered(answers), own.offsets)
 
         anchors = _answered(dealt.applyInArrow(ask_anchors, QUESTIONS))
-        runs = _answered(dealt.cogroup(anchors.groupBy("block")).applyInArrow(ask_runs, QUESTIONS))
-        return dealt.cogroup(anchors.unionByName(runs).groupBy("block")).applyInArrow(
+        contexts = _answered(dealt.cogroup(anchors.groupBy("block")).applyInArrow(ask_contexts, QUESTIONS))
+        known = anchors.unionByName(contexts)
+        runs = _answered(dealt.cogroup(known.groupBy("block")).applyInArrow(ask_runs, QUESTIONS))
+        return dealt.cogroup(known.unionByName(runs).groupBy("block")).applyInArrow(
             mark, f"id {docs.schema[id_column].dataType.simpleString()}, {columns}").withColumnRenamed("id", id_column)
 
 
@@ -93,41 +99,61 @@ class _Block:
         """Sampled positions with room for an anchor in their text, and the anchors' hashes."""
         finder = self.finder
         anchor = finder.length - finder.period + 1
-        sampled = np.zeros(finder.period, bool)
-        sampled[list(COVERS[finder.period])] = True
-        lengths = np.diff(self.offsets)
-        within = np.arange(self.size, dtype=np.int64) - np.repeat(self.offsets[:-1], lengths)
-        room = np.repeat(lengths, lengths) - within
         # A text shorter than a whole run cannot hold one.
-        fits = sampled[within % finder.period] & (room >= anchor) & np.repeat(lengths >= finder.length, lengths)
-        at = np.flatnonzero(fits)
+        last = np.where(np.diff(self.offsets) >= finder.length, self.offsets[1:] - anchor, self.offsets[:-1] - 1)
+        periods = np.maximum(0, (last - self.offsets[:-1]) // finder.period + 1)
+        firsts = np.repeat(self.offsets[:-1] - finder.period * (np.cumsum(periods) - periods), periods) + finder.period * np.arange(periods.sum())
+        at = (firsts[:, None] + np.array(COVERS[finder.period])).ravel()
+        at = at[at <= np.repeat(last, periods * len(COVERS[finder.period]))]
         return at, self.hashed.hashes(at, at + anchor)
 
-    def runs(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and hashes of the full runs that hold a repeated anchor."""
-        finder = self.finder
+    def contexts(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Repeated anchors with room for all runs around them, and the hashes of those runs together."""
+        at = self._repeated_anchors(answers)
+        starts, ends = at - self.finder.period + 1, at + self.finder.length
+        inside = (starts >= self._bound(at, 0)) & (ends <= self._bound(at, 1))
+        return at[inside], self.hashed.hashes(starts[inside], ends[inside])
+
+    def runs(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and hashes of the runs to ask about, and a mask of the starts of runs that are surely repeated.
+
+        Where a whole context is repeated, so are all runs in it. One block asks about them for all others.
+        """
+        at, hashes = self.contexts(answers)
+        repeated, chosen = self._answers(hashes, answers, 2)
+        sure = self._around(at[repeated])
+        starts = np.flatnonzero((self._around(self._repeated_anchors(answers)) & ~sure) | self._around(at[repeated & chosen]))
+        starts = starts[starts + self.finder.length <= self._bound(starts, 1)]
+        return starts, self.hashed.hashes(starts, starts + self.finder.length), sure
+
+    def _repeated_anchors(self, answers: pa.Table) -> np.ndarray:
         at, hashes = self.anchors()
-        at = at[self._repeated(hashes, answers, 1)]
-        first = np.repeat(self.offsets[:-1], np.diff(self.offsets))[at]
+        return at[self._answers(hashes, answers, 1)[0]]
+
+    def _bound(self, at: np.ndarray, side: int) -> np.ndarray:
+        """Where the text around each position begins (side 0) or ends (side 1)."""
+        return self.offsets[np.searchsorted(self.offsets, at, side="right") - 1 + side]
+
+    def _around(self, anchors: np.ndarray) -> np.ndarray:
+        """A mask of the positions at which a run around one of the anchors can start."""
         change = np.zeros(self.size + 1, np.int32)
-        np.add.at(change, np.maximum(first, at - finder.period + 1), 1)
-        np.add.at(change, at + 1, -1)
-        starts = np.flatnonzero(np.cumsum(change[:-1]) > 0)
-        last = np.repeat(self.offsets[1:], np.diff(self.offsets))[starts]
-        starts = starts[starts + finder.length <= last]
-        return starts, self.hashed.hashes(starts, starts + finder.length)
+        np.add.at(change, np.maximum(self._bound(anchors, 0), anchors - self.finder.period + 1), 1)
+        np.add.at(change, anchors + 1, -1)
+        return np.cumsum(change[:-1], dtype=np.int32) > 0
 
     def covered(self, answers: pa.Table) -> np.ndarray:
-        starts, hashes = self.runs(answers)
-        starts = starts[self._repeated(hashes, answers, 2)]
+        """A mask of the symbols that lie in a repeated run."""
+        starts, hashes, sure = self.runs(answers)
+        sure[starts[self._answers(hashes, answers, 3)[0]]] = True
+        starts = np.flatnonzero(sure)
         change = np.zeros(self.size + 1, np.int32)
         change[starts] += 1
         change[starts + self.finder.length] -= 1
-        return np.cumsum(change[:-1]) > 0
+        return np.cumsum(change[:-1], dtype=np.int32) > 0
 
     def questions(self, step: int, answers: pa.Table | None = None) -> pa.Table:
         """The distinct hashes by bucket, and which of them this block holds several times itself."""
-        _, hashes = self.anchors() if step == 1 else self.runs(answers)
+        hashes = (self.anchors() if step == 1 else self.contexts(answers) if step == 2 else self.runs(answers))[1]
         values, counts = np.unique(hashes, return_counts=True)
         cuts = self._bucket_cuts(values)
         parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
@@ -139,16 +165,17 @@ class _Block:
             "several": pa.array([np.packbits(counts[part] > 1).tobytes() for _, part in parts], pa.binary()),
         })
 
-    def _repeated(self, hashes: np.ndarray, answers: pa.Table, step: int) -> np.ndarray:
-        """Which of the hashes occur more than once in the corpus, by the answers to this block."""
+    def _answers(self, hashes: np.ndarray, answers: pa.Table, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes occur more than once in the corpus, and for which this block is the first to hold them."""
         values, place = np.unique(hashes, return_inverse=True)
         cuts = self._bucket_cuts(values)
-        found = np.zeros(len(values), bool)
-        for of, bucket, bits in zip(*(answers[x].to_pylist() for x in ("step", "bucket", "repeated"))):
+        found = np.zeros((2, len(values)), bool)
+        for of, bucket, *bits in zip(*(answers[x].to_pylist() for x in ("step", "bucket", "repeated", "first"))):
             if of == step:
                 a, b = cuts[bucket], cuts[bucket + 1]
-                found[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
-        return found[place]
+                for row, packed in zip(found, bits):
+                    row[a:b] = np.unpackbits(np.frombuffer(packed, np.uint8), count=b - a)
+        return found[0][place], found[1][place]
 
     def _bucket_cuts(self, values: np.ndarray) -> np.ndarray:
         """Where each bucket begins among ascending hashes: buckets are equal ranges of hashes."""
@@ -162,17 +189,19 @@ def _answered(asked: DataFrame) -> DataFrame:
 
 def answer_bucket(table: pa.Table) -> pa.Table:
     """Sort one bucket; a hash is repeated if two blocks hold it or one holds it several times."""
+    table = table.sort_by("block")
     rows = [np.frombuffer(x.as_py(), np.uint64) for x in table["hashes"]]
     own = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(r)).astype(bool)
            for x, r in zip(table["several"], rows)]
     ordered = np.sort(np.concatenate(rows + [r[several] for r, several in zip(rows, own)]))
     found = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    answers = [np.packbits(_among(r, found)).tobytes() for r in rows]
-    return table.select(["block", "step", "bucket"]).append_column("repeated", pa.array(answers, pa.binary()))
-
-
-def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Which of the values occur in an ascending array."""
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+    repeated, first, taken = [], [], np.zeros(len(found) + 1, bool)
+    for row in rows:
+        place = np.searchsorted(found, row)
+        place[np.append(found, 0)[place] != row] = len(found)
+        among = place < len(found)
+        repeated.append(np.packbits(among).tobytes())
+        first.append(np.packbits(among & ~taken[place]).tobytes())
+        taken[place[among]] = True
+    return pa.table([table["block"], table["step"], table["bucket"], pa.array(repeated, pa.binary()), pa.array(first, pa.binary())],
+                    names=["block", "step", "bucket", "repeated", "first"])

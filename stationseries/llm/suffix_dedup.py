@@ -24,9 +24,9 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     runs) and kept (the remaining UTF-8 bytes, which may cut a character). A null or empty text has no
     bytes. Rows with equal ids stay apart, and other columns of docs are ignored.
     """
-    if length < 273:
-        raise ValueError("length must be at least 273 bytes")
-    finder = RepeatFinder(symbols=_bytes, length=length, period=273)
+    if length < 133:
+        raise ValueError("length must be at least 133 bytes")
+    finder = RepeatFinder(symbols=_bytes, length=length, period=133)
     return finder.apply(docs, id_column, text_column, _kept_bytes,
                         "n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,7 +32,7 @@ def heavy_stations(daily: DataFrame, share: float = 0.05) -> DataFrame:
     shuffled; the counts are exact, which is within any tolerance of an approximate answer.
     """
     counts = daily.groupBy("station_id").agg(F.count(F.lit(1)).cast("double").alias("approx_rows"))
-    total = F.sum("approx_rows").over(Window.partitionBy())
-    return (counts.withColumn("_total", total)
+    total = counts.agg(F.sum("approx_rows").alias("_total"))  # one row
+    return (counts.join(F.broadcast(total), how="cross")
             .filter(F.col("approx_rows") >= F.lit(share) * F.col("_total"))
             .select("station_id", "approx_rows"))

@@ -28,7 +28,7 @@ def _assign(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
         F.sqrt(F.col("_best.d2")).alias("dist"))
 
 
-def kmeans_clusters(profiles: DataFrame, k: int = 4, max_iterations: int = 100) -> DataFrame:
+def kmeans_clusters(profiles: DataFrame, k: int = 4) -> DataFrame:
     """Lloyd iterations from the profiles of the ``k`` smallest station ids until no assignment
     changes. Only the ``k`` centres (k x 12 numbers) are collected between iterations."""
     from stationseries.session import cut_lineage
@@ -40,7 +40,7 @@ def kmeans_clusters(profiles: DataFrame, k: int = 4, max_iterations: int = 100)
                                F.lit(None).cast("double").alias("dist")).limit(0)
     previous = None
     assigned = None
-    for _ in range(max_iterations):
+    while True:
         assigned = cut_lineage(_assign(profiles, centres))
         current = assigned.select("station_id", F.col("cluster").alias("_prev"))
         if previous is not None and assigned.join(previous, "station_id").filter(

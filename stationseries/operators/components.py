@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationseries.session import cut_lineage
+from stationseries.session import save_round
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns (node, component), one row for each node that has an edge to another node.
     """
     a, b = F.greatest("a", "b"), F.least("a", "b")
-    links = cut_lineage(edges.where("a <> b").select(a.alias("a"), b.alias("b")).distinct())
+    links = save_round(edges.where("a <> b").select(a.alias("a"), b.alias("b")).distinct())
     known = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -33,4 +33,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = (larger.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
                    .unionByName(least.select("a", F.col("least").alias("b"))))
-        links = cut_lineage(smaller.distinct())
+        links = save_round(smaller.distinct())

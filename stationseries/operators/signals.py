@@ -42,6 +42,8 @@ def add_row_quantities(df: DataFrame) -> DataFrame:
         .withColumn("e_sat", e_sat)
         .withColumn("e_act", F.col("e_sat") * (rh / 100))
         .withColumn("vpd", F.col("e_sat") - F.col("e_act"))
+        # The formula has no finite value just below -237.3 degrees.
+        .withColumn("vpd", F.when(F.abs("vpd") < float("inf"), F.col("vpd")))
         .withColumn("air_mass", air_mass(t, rh))
         .withColumn("wet", F.col("Precipitation") > 0.5)
     )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationseries.functions.text import clean_name, name_key
+from stationseries.operators.components import connected_components
 from stationseries.sources.tables import MEASURES
 
 EARTH_RADIUS_KM = 6371.0
@@ -124,7 +126,7 @@ def _cells(stations: DataFrame, cell: float) -> DataFrame:
             .withColumn("_cz", F.floor(z / cell)))
 
 
-def nearest_neighbor_station(stations: DataFrame, start_km: float = 100.0, max_rounds: int = 12) -> DataFrame:
+def nearest_neighbor_station(stations: DataFrame, start_km: float = 100.0) -> DataFrame:
     """For every station the closest other one (ties by smaller station_id).
 
     Search rounds on a 3-D grid: a round with cells of chord ``c`` finds every station within
@@ -135,7 +137,7 @@ def nearest_neighbor_station(stations: DataFrame, start_km: float = 100.0, max_r
     pending = stations.select("station_id", "latitude", "longitude")
     found = None
     km = start_km
-    for _ in range(max_rounds):
+    while True:
         chord = _chord_for_km(km)
         cands = candidate_pairs_for(pending, stations, chord)
         best = (cands.groupBy("a_id")
@@ -175,31 +177,12 @@ def proximity_edges(stations: DataFrame, max_km: float = 50.0) -> DataFrame:
             .filter(F.col("distance_km") <= max_km).select("a_id", "b_id"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Least vertex id of each vertex's connected component, by min-label propagation.
-
-    Each round joins labels across edges and keeps the smaller one; lineage is cut every round
-    so the plan stays small, and the loop ends when no label changes (a count per round).
-    """
-    from stationseries.session import cut_lineage
-    labels = vertices.select(F.col("station_id"), F.col("station_id").alias("label"))
-    for _ in range(max_iterations):
-        offered = (edges.join(labels.withColumnRenamed("station_id", "a_id"), "a_id")
-                   .select(F.col("b_id").alias("station_id"), F.col("label").alias("offer")))
-        best = offered.groupBy("station_id").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "station_id", "left")
-                   .select("station_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = cut_lineage(updated)
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
-
-
 def station_proximity_components(stations: DataFrame, max_km: float = 50.0) -> DataFrame:
-    labels = connected_components(stations.select("station_id"), proximity_edges(stations, max_km))
+    """Groups of stations that are linked by steps of at most ``max_km``, named by their least id."""
+    edges = proximity_edges(stations, max_km).select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+    linked = connected_components(edges).withColumnRenamed("node", "station_id")
+    labels = (stations.select("station_id").join(linked, "station_id", "left")
+              .select("station_id", F.coalesce("component", "station_id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select("station_id", F.col("label").alias("component_id"), "component_size"))
@@ -235,7 +218,8 @@ def homogeneity_breakpoints(annual: DataFrame, critical: float = 9.0, min_years:
     same year, which removes the shared climate signal; it is standardised, and for every split
     year k the statistic ``k * mean_before^2 + (n - k) * mean_after^2`` is computed from prefix
     sums (windows over one station's years only). The split with the largest statistic is
-    reported; ``significant`` marks statistics above ``critical``.
+    reported; ``significant`` marks statistics above ``critical``. Stations with under ``min_years``
+    years, or without any variation, have no statistic.
     """
     years = annual.filter(F.col("t_mean").isNotNull()).select("station_id", "year", "t_mean")
     totals = years.groupBy("year").agg(F.sum("t_mean").alias("_sum"), F.count(F.lit(1)).alias("_n"))
@@ -256,10 +240,13 @@ def homogeneity_breakpoints(annual: DataFrame, critical: float = 9.0, min_years:
             .withColumn("_after", (F.col("_s_all") - F.col("_s")) / (F.col("_n_years") - F.col("_k")))
             .withColumn("_before", F.col("_s") / F.col("_k")))
     best = series_top(stat, "station_id", F.col("t_stat").desc())
-    return best.select("station_id", F.col("_n_years").cast("bigint").alias("n_years"),
+    found = best.select("station_id", F.col("_n_years").cast("bigint").alias("n_years"),
                        (F.col("year") + 1).alias("break_year"), "t_stat",
                        ((F.col("_after") - F.col("_before")) * F.col("_sd")).alias("shift"),
                        (F.col("t_stat") > critical).alias("significant"))
+    every = years.groupBy("station_id").agg(F.count(F.lit(1)).alias("_years"))
+    return (every.join(found, "station_id", "left").withColumn("n_years", F.coalesce("n_years", "_years"))
+            .select(found.columns))
 
 
 def series_top(df: DataFrame, key: str, order: Column) -> DataFrame:
@@ -267,25 +254,25 @@ def series_top(df: DataFrame, key: str, order: Column) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 
-def neighbor_gap_fill(merged: DataFrame, pairs: DataFrame, max_rounds: int = 20) -> DataFrame:
+def neighbor_gap_fill(merged: DataFrame, pairs: DataFrame) -> DataFrame:
     """Fill missing daily T from the nearest neighbour, offset by the pair's mean difference,
     repeating while new fills appear: a day filled in one round can fill its neighbour's
     station in the next. Every station-day of ``merged`` is returned with ``filled`` marking
     estimated values and ``rounds`` the round that produced them (0 for observations)."""
-    from stationseries.session import cut_lineage
+    from stationseries.session import save_round
     offsets = neighbor_difference_check(pairs, merged).select("station_id", "neighbor_id", "mean_diff")
-    state = cut_lineage(merged.select("station_id", "date", "T")
+    state = save_round(merged.select("station_id", "date", "T")
                         .withColumn("filled", F.lit(False)).withColumn("rounds", F.lit(0)))
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         known = state.filter(F.col("T").isNotNull()).select(
             F.col("station_id").alias("neighbor_id"), "date", F.col("T").alias("_tn"))
         proposals = (state.filter(F.col("T").isNull()).select("station_id", "date")
                      .join(offsets, "station_id").join(known, ["neighbor_id", "date"])
                      .select("station_id", "date", (F.col("_tn") + F.col("mean_diff")).alias("_fill")))
-        proposals = cut_lineage(proposals)
+        proposals = save_round(proposals)
         if proposals.limit(1).count() == 0:
             break
-        state = cut_lineage(
+        state = save_round(
             state.join(proposals, ["station_id", "date"], "left")
             .select("station_id", "date", F.coalesce("T", "_fill").alias("T"),
                     (F.col("filled") | F.col("_fill").isNotNull()).alias("filled"),

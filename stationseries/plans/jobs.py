@@ -6,6 +6,8 @@ Tables are read with their declared schemas from ``<base_dir>/<name>.parquet``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,7 +193,10 @@ def regional_daily_instability(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- the feature table and its reports -----------------------------------------------------
 
 def climate_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fx.climate_feature_table(_daily(spark, base_dir))
+    """The feature table, also stored by station and file next to the lines without a valid date."""
+    daily = _daily(spark, base_dir)
+    _stored(spark, base_dir, "date_rejects", observations.date_rejects(daily))
+    return _stored(spark, base_dir, "feature_table", fx.climate_feature_table(daily), "station_id", "file_id")
 
 
 def _feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,7 +218,8 @@ def most_unstable_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_ranking_report(spark: SparkSession, base_dir: str) -> DataFrame:
     rhos = ranking.spearman_by_feature(_feature_table(spark, base_dir), ["file_id"], fx.FEATURES, fx.TARGET)
-    return ranking.rank_features(rhos, ["file_id"]).select("file_id", "feature", "rho", "position")
+    ranked = ranking.rank_features(rhos, ["file_id"]).select("file_id", "feature", "rho", "position")
+    return _stored(spark, base_dir, "feature_ranking", ranked)
 
 
 def top_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,7 +242,7 @@ def _merged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def station_daily_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _merged(spark, base_dir)
+    return _stored(spark, base_dir, "station_days", _merged(spark, base_dir))
 
 
 def monthly_station_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -283,26 +289,43 @@ def _out(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/stationseries/{name}"
 
 
+def _input_key(base_dir: str) -> str:
+    """A folder name for the outputs of one input folder, so that runs over different inputs stay apart."""
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def _stored(spark: SparkSession, base_dir: str, name: str, table: DataFrame, *partitions: str) -> DataFrame:
+    """Write a job's table below the shared folder, in place of what an earlier run over this input left."""
+    table = cut_lineage(table)
+    path = _out(spark, f"{name}/{_input_key(base_dir)}")
+    rows = table.hint("rebalance", *partitions) if partitions else table
+    rows.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    return table
+
+
 def csv_header_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     from stationseries.sources import csv_deliveries
-    return csv_deliveries.header_validation(read_table(spark, base_dir, "csv_lines"))
+    checks = cut_lineage(csv_deliveries.header_validation(read_table(spark, base_dir, "csv_lines")))
+    _stored(spark, base_dir, "invalid_headers", checks.where(~F.col("valid")))
+    return checks
 
 
 def csv_delivery_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     from stationseries.sources import csv_deliveries
-    return csv_deliveries.parse_deliveries(read_table(spark, base_dir, "csv_lines"),
-                                           read_table(spark, base_dir, "obs_files"))
+    csv_header_validation(spark, base_dir)
+    parsed = csv_deliveries.parse_deliveries(read_table(spark, base_dir, "csv_lines"), read_table(spark, base_dir, "obs_files"))
+    return _stored(spark, base_dir, "delivered_daily_obs", parsed)
 
 
 def run_feature_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from stationseries.plans import feature_job
     return feature_job.run_feature_job(read_table(spark, base_dir, "csv_lines"),
-                                       read_table(spark, base_dir, "obs_files"), _out(spark, "feature_job"))
+                                       read_table(spark, base_dir, "obs_files"), _out(spark, f"feature_job/{_input_key(base_dir)}"))
 
 
 def feature_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     from stationseries.sources import sinks
-    path = _out(spark, "feature_csv_export")
+    path = _out(spark, f"feature_csv_export/{_input_key(base_dir)}")
     sinks.write_feature_csv(fx.climate_feature_table(_daily(spark, base_dir)), path)
     return sinks.read_feature_csv(spark, path)
 
@@ -317,8 +340,6 @@ def _single_file_glob(path: str) -> str:
 def _sensor_tables(spark: SparkSession, base_dir: str) -> str:
     """Run the sensor stream over the stored reports (only new input files are processed on a
     rerun) and return the folder of its tables."""
-    import hashlib
-
     from stationseries.sources.tables import table_path
     from stationseries.streaming import sensors
     source = table_path(base_dir, "sensor_reports")
@@ -378,7 +399,7 @@ def sensor_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     roll = sensor_daily_rollup(spark, base_dir).withColumnRenamed("day", "date")
     ordered = number_in_date_order(roll, ["station_id"], "date", None)
     full = fx.add_feature_columns(fx.instability_frame(ordered, ["station_id"]))
-    return fx.complete_cases(full, ["station_id"])
+    return _stored(spark, base_dir, "station_features", fx.complete_cases(full, ["station_id"]), "station_id")
 
 
 # --- approximate summaries, clusters and neighbours ------------------------------------------
@@ -448,8 +469,6 @@ def neighbor_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- incremental and streaming deliveries ---------------------------------------------------
 
 def streaming_delivery_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    import hashlib
-
     from stationseries.sources.tables import table_path
     from stationseries.streaming import deliveries
     source = table_path(base_dir, "daily_obs")
@@ -458,11 +477,9 @@ def streaming_delivery_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_feature_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    import hashlib
-
     from stationseries.sources.tables import table_path
     from stationseries.streaming import deliveries
     out = _out(spark, "incremental/" + hashlib.sha1(table_path(base_dir, "daily_obs").encode()).hexdigest()[:12])
-    deliveries.refresh_features(_daily(spark, base_dir), read_table(spark, base_dir, "obs_files"),
-                                f"{out}/feature_table", f"{out}/processed_files", batch_files=8)
-    return deliveries.read_feature_table(spark, f"{out}/feature_table")
+    paths = f"{out}/feature_table", f"{out}/date_rejects", f"{out}/processed_files"
+    deliveries.refresh_features(_daily(spark, base_dir), read_table(spark, base_dir, "obs_files"), *paths)
+    return deliveries.read_feature_table(spark, paths[0], paths[2])

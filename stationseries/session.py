@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins against the small per-series
@@ -51,12 +54,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used where one intermediate feeds several branches (a small aggregate joined back to it):
     without the cut every branch would repeat the upstream scans and shuffles, and a lost
     executor would force the whole chain to be recomputed. When the session names no
-    checkpoint folder the plan is returned unchanged (correct, only slower).
+    checkpoint folder the result is cached instead; Spark recomputes what a lost executor held.
     """
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
         if not configured:
-            return df
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
         sc.setCheckpointDir(configured)
     return df.checkpoint(eager=True)
+
+
+def save_round(df: DataFrame) -> DataFrame:
+    """Write one round of a loop as a table in the shared folder and read it back.
+
+    A checkpoint keeps the estimated size of its plan, and estimates of joins multiply from round to
+    round until planning takes longer than the work; a table has its true size. Without a shared
+    folder the result is cached instead.
+    """
+    try:
+        path = f"{shared_dir(df.sparkSession)}/rounds/{uuid.uuid4().hex}"
+    except RuntimeError:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

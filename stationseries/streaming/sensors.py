@@ -83,8 +83,12 @@ def late_arrivals(reports: DataFrame, late_seconds: int = LATE_SECONDS) -> DataF
 
 
 def nearest_hour(ts) -> F.Column:
-    """Round to the nearest full hour, half past rounding up."""
-    return F.date_trunc("hour", ts + F.expr("INTERVAL 30 MINUTES"))
+    """Round a time without time zone to the nearest full hour, half past rounding up.
+
+    date_trunc would take the time for one of the session's time zone, where an hour may be skipped.
+    """
+    later = ts + F.expr("INTERVAL 30 MINUTES")
+    return later - F.make_dt_interval(mins=F.minute(later), secs=F.date_part(F.lit("SECOND"), later))
 
 
 def hourly_completeness(reports: DataFrame) -> DataFrame:

@@ -16,12 +16,14 @@ from stationseries.llm.decontamination import find_benchmark_passages
 from stationseries.llm.language_id import UNKNOWN, identify_language, learn_languages
 from stationseries.llm.near_duplicates import group_near_duplicates
 from stationseries.llm.personal_data import find_personal_data
+from stationseries.llm.sequences import bound_batches
 
 LEAST_LANGUAGE_SCORE = 0.5
 
 
 def _with_row(docs: DataFrame, *left_out: str) -> DataFrame:
     """Add a column `row` that holds the whole row, to be carried through an operator as its id."""
+    bound_batches(docs.sparkSession)
     return docs.select(F.struct(*(docs[c] for c in docs.columns if c not in left_out)).alias("row"), "text")
 
 
@@ -56,9 +58,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, little-endian in 32 bits each, and whether they decode to its text."""
-    found = encode_and_decode(_with_row(docs, "lang", "source", "n_chars"), os.environ["TOKENIZER_DIR"], id_column="row")
+    found = encode_and_decode(_with_row(docs.withColumn("digest", F.md5(F.coalesce("text", F.lit("")))), *(c for c in docs.columns if c != "doc_id")), os.environ["TOKENIZER_DIR"], id_column="row")
     return found.select("row.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                        (F.col("decoded") == F.encode(F.coalesce("row.text", F.lit("")), "UTF-8")).alias("round_trip"))
+                        (F.md5("decoded") == F.col("row.digest")).alias("round_trip"))
 
 
 STAGES = [

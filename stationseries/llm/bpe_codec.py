@@ -17,7 +17,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The pieces kept with their ids; beyond it a worker starts over.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 200_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -40,7 +40,7 @@ class Codec:
                   if token[:k] in tokens and token[k:] in tokens]
         model = models.BPE(vocab={spelled[t]: rank for t, rank in tokens.items()}, merges=merges)
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.pieces, self.texts = Tokenizer(model), Tokenizer(model)
+        self.pieces, self.texts = Tokenizer(model), Tokenizer(model)  # they share the vocabulary
         self.pieces.pre_tokenizer = as_bytes
         self.texts.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"), as_bytes])

@@ -14,12 +14,14 @@ from stationseries.llm.language_id import identify_language, learn_languages
 from stationseries.llm.near_duplicates import group_near_duplicates
 from stationseries.llm.personal_data import CERTAIN_KINDS, find_personal_data
 from stationseries.llm.quality_rules import judge_quality
+from stationseries.llm.sequences import bound_batches
 from stationseries.llm.sharding import shard_by_size
 from stationseries.llm.substring_dedup import remove_repeated_passages
 from stationseries.llm.suffix_dedup import remove_repeated_strings
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 

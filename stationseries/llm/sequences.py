@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BASE = 0x9E3779B97F4A7C15
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
@@ -104,3 +105,8 @@ def batches_by_size(batches, column: str, most_bytes: int):
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+
+
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send fewer rows to Python workers at once than by default, since texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))

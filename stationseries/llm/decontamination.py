@@ -14,7 +14,7 @@ from stationseries.llm.sequences import IDENTITY, LOWER_ASCII, batches_by_size,
 
 #: Letters, digits and all bytes of characters beyond ASCII.
 IN_WORD = (((IDENTITY >= 48) & (IDENTITY <= 57)) | ((LOWER_ASCII >= 97) & (LOWER_ASCII <= 122)) | (IDENTITY >= 128))
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def _words(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -133,8 +133,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
         rows = cuts.where(F.pmod("key", F.lit(parts)) == part).select("text", "items").collect()
         windows = Windows.of([row["text"] for row in rows], [row["items"] for row in rows], length)
         windows.order_by_rarity(_count_words(texts, np.unique(windows.words)))
-        found = found.mapInArrow(_marker(windows), found.schema)
-    counted = found.mapInArrow(_count_hits, f"id {texts.schema['id'].dataType.simpleString()}, n_words long, n_hit long, items array<string>")
+        if part < parts - 1:
+            found = found.mapInArrow(_marker(windows), found.schema)
+    # The last part is marked and counted by the same Python worker.
+    mark = _marker(windows)
+    counted = found.mapInArrow(lambda batches: _count_hits(mark(batches)),
+                               f"id {texts.schema['id'].dataType.simpleString()}, n_words long, n_hit long, items array<string>")
     return counted.withColumnRenamed("id", id_column)
 
 

@@ -17,7 +17,7 @@ from stationseries.llm.sequences import BYTE_VALUES, NOT_WHITE_SPACE, Runs, batc
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 LONGEST_PIECE = 10
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 #: The distinct words that a worker keeps with their scores; beyond it, it starts over.
 CACHED_WORDS = 2_000_000
 UNKNOWN = "und"

@@ -14,7 +14,7 @@ from stationseries.llm.sequences import LOWER_ASCII, Runs, batches_by_size, mix,
 from stationseries.operators.components import connected_components
 from stationseries.session import cut_lineage
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:

@@ -210,21 +210,57 @@ def neighbor_difference_check(pairs: DataFrame, merged: DataFrame, k_sd: float =
             .select("station_id", "neighbor_id", "n_common", "mean_diff", "sd_diff", "n_outliers"))
 
 
-def homogeneity_breakpoints(annual: DataFrame, critical: float = 9.0, min_years: int = 10) -> DataFrame:
+def measured(column: str) -> Column:
+    """The column without the value that stations report in place of a missing measurement."""
+    return F.nullif(F.col(column), F.lit(-999.0))
+
+
+def _near_baseline(years: DataFrame, stations: DataFrame, near_km: float) -> DataFrame:
+    """Per station and year of its span, a temperature level built up from the yearly changes at near stations.
+
+    Changes since the year before are averaged over the other stations of the surrounding grid cells, or
+    over all others in years when none of those reports. As only changes count, a warm or cold station that
+    joins or leaves does not move the level. Cells are summed first, so no pairs of stations are formed.
+    """
+    before = years.select("station_id", (F.col("year") + 1).alias("year"), F.col("t_mean").alias("_before"))
+    own = years.join(before, ["station_id", "year"]).select(
+        "station_id", "year", (F.col("t_mean") - F.col("_before")).alias("_own"))
+    grid = ["_cx", "_cy", "_cz"]
+    cells = _cells(stations.dropDuplicates(["station_id"]), _chord_for_km(near_km)).select("station_id", *grid)
+    in_cell = own.join(cells, "station_id").groupBy(*grid, "year").agg(F.sum("_own").alias("_s"), F.count("_own").alias("_n"))
+    around = cells
+    for axis in grid:
+        around = around.withColumn("_d", F.explode(F.array(*map(F.lit, (-1, 0, 1))))).withColumn(axis, F.col(axis) + F.col("_d"))
+    near = around.join(in_cell, grid).groupBy("station_id", "year").agg(F.sum("_s").alias("_near"), F.sum("_n").alias("_n_near"))
+    everywhere = own.groupBy("year").agg(F.sum("_own").alias("_all"), F.count("_own").alias("_n_all"))
+    spans = years.groupBy("station_id").agg(F.explode(F.sequence(F.min("year"), F.max("year"))).alias("year"))
+    joined = (spans.join(own, ["station_id", "year"], "left").join(near, ["station_id", "year"], "left")
+              .join(everywhere, "year", "left"))
+    own_change, counted = F.coalesce("_own", F.lit(0.0)), F.col("_own").isNotNull().cast("int")
+
+    def others(total: str, n: str) -> Column:
+        return F.when(F.col(n) > counted, (F.col(total) - own_change) / (F.col(n) - counted))
+
+    upto = Window.partitionBy("station_id").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    change = F.coalesce(others("_near", "_n_near"), others("_all", "_n_all"), F.lit(0.0))
+    return joined.select("station_id", "year", F.sum(change).over(upto).alias("_level"))
+
+
+def homogeneity_breakpoints(annual: DataFrame, stations: DataFrame, critical: float = 9.0, min_years: int = 10,
+                            near_km: float = 300.0) -> DataFrame:
     """Most likely shift in each station's annual mean temperature (standard normal homogeneity
     test).
 
-    The tested series is the station's annual mean minus the mean of all other stations in the
-    same year, which removes the shared climate signal; it is standardised, and for every split
+    The tested series is the station's annual mean minus a level that follows the yearly changes at
+    near stations, which removes the shared climate signal; it is standardised, and for every split
     year k the statistic ``k * mean_before^2 + (n - k) * mean_after^2`` is computed from prefix
     sums (windows over one station's years only). The split with the largest statistic is
     reported; ``significant`` marks statistics above ``critical``. Stations with under ``min_years``
     years, or without any variation, have no statistic.
     """
     years = annual.filter(F.col("t_mean").isNotNull()).select("station_id", "year", "t_mean")
-    totals = years.groupBy("year").agg(F.sum("t_mean").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    rel = (years.join(totals, "year").filter(F.col("_n") > 1)
-           .withColumn("x", F.col("t_mean") - (F.col("_sum") - F.col("t_mean")) / (F.col("_n") - 1)))
+    rel = (years.join(_near_baseline(years, stations, near_km), ["station_id", "year"])
+           .withColumn("x", F.round(F.col("t_mean") - F.col("_level"), 9)))
     k = Window.partitionBy("station_id")
     z = (rel.withColumn("_mu", F.avg("x").over(k)).withColumn("_sd", F.stddev_samp("x").over(k))
          .withColumn("_n_years", F.count(F.lit(1)).over(k))
@@ -257,11 +293,14 @@ def series_top(df: DataFrame, key: str, order: Column) -> DataFrame:
 def neighbor_gap_fill(merged: DataFrame, pairs: DataFrame) -> DataFrame:
     """Fill missing daily T from the nearest neighbour, offset by the pair's mean difference,
     repeating while new fills appear: a day filled in one round can fill its neighbour's
-    station in the next. Every station-day of ``merged`` is returned with ``filled`` marking
-    estimated values and ``rounds`` the round that produced them (0 for observations)."""
+    station in the next. Every day from a station's first to its last one is returned, also those
+    without a row in ``merged``, with ``filled`` marking estimated values and ``rounds`` the round
+    that produced them (0 for observations)."""
     from stationseries.session import save_round
+    merged = merged.select("station_id", "date", measured("T").alias("T"))
+    days = merged.groupBy("station_id").agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
     offsets = neighbor_difference_check(pairs, merged).select("station_id", "neighbor_id", "mean_diff")
-    state = save_round(merged.select("station_id", "date", "T")
+    state = save_round(days.join(merged, ["station_id", "date"], "left")
                         .withColumn("filled", F.lit(False)).withColumn("rounds", F.lit(0)))
     for r in count(1):
         known = state.filter(F.col("T").isNotNull()).select(

@@ -39,7 +39,7 @@ def instability_frame(ordered: DataFrame, keys: Sequence[str],
     """
     frame = observations.repaired_frame(ordered, keys, chunk_rows, repair=repair, materialize=True)
     frame = signals.add_row_quantities(frame)
-    sig = cut_lineage(signals.add_window_signals(frame, keys))
+    sig = cut_lineage(signals.add_window_signals(frame, keys).drop("date_lag6", "e_sat", "e_act", "wet"))
     sig = index.add_seasonal_anomalies(sig, keys)
     sig = index.add_components(sig)
     return index.add_scaled_index(sig, keys)

@@ -11,6 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationseries.functions.measures import seasonal_transition
 from stationseries.operators import index, observations, quality, ranking, stations
 from stationseries.plans import features as fx
 from stationseries.plans import reports
@@ -163,20 +164,27 @@ def _instability(spark: SparkSession, base_dir: str) -> DataFrame:
     return fx.file_instability(_daily(spark, base_dir))
 
 
+def _component(spark: SparkSession, base_dir: str, name: str, weights: dict[str, float]) -> DataFrame:
+    """One component of the index; Spark leaves out the windows of all signals it does not weigh."""
+    return _signals(spark, base_dir).select(*KEY, index.weighted(weights).alias(name))
+
+
 def thermal_instability(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _instability(spark, base_dir).select(*KEY, "thermal")
+    return _component(spark, base_dir, "thermal", index.THERMAL_WEIGHTS)
 
 
 def moisture_instability(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _instability(spark, base_dir).select(*KEY, "moisture")
+    return _component(spark, base_dir, "moisture", index.MOISTURE_WEIGHTS)
 
 
 def regime_instability(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _instability(spark, base_dir).select(*KEY, "regime")
+    return _component(spark, base_dir, "regime", index.REGIME_WEIGHTS)
 
 
 def seasonal_instability(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _instability(spark, base_dir).select(*KEY, "transition", "seasonal")
+    rep = cut_lineage(observations.repaired_observations(_daily(spark, base_dir)))
+    terms = index.add_seasonal_anomalies(rep, ["file_id"]).withColumn("transition", seasonal_transition(F.col("doy")))
+    return terms.select(*KEY, "transition", index.weighted(index.SEASONAL_WEIGHTS).alias("seasonal"))
 
 
 def instability_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -458,7 +466,8 @@ def daily_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def homogeneity_breakpoints(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stations.homogeneity_breakpoints(stations.annual_station_summary(_merged(spark, base_dir)))
+    measured = _merged(spark, base_dir).withColumn("T", stations.measured("T"))
+    return stations.homogeneity_breakpoints(stations.annual_station_summary(measured), read_table(spark, base_dir, "stations"))
 
 
 def neighbor_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,11 +20,8 @@ def wettest_seven_day_stretch(signals: DataFrame) -> DataFrame:
     """Per file, the line ending the wettest run of seven consecutive dated lines."""
     best = series.top_per_group(signals.filter(F.col("precip_sum7").isNotNull()), ["file_id"],
                                 [F.col("precip_sum7").desc(), F.col("seq")], 1)
-    starts = signals.select("file_id", F.col("seq").alias("_start_seq"), F.col("date").alias("start_date"))
-    return (best.withColumn("_start_seq", F.col("seq") - 6)
-            .join(starts, ["file_id", "_start_seq"])
-            .select("file_id", F.col("row_pos").alias("end_row_pos"), "start_date",
-                    F.col("date").alias("end_date"), "precip_sum7"))
+    return best.select("file_id", F.col("row_pos").alias("end_row_pos"), F.col("date_lag6").alias("start_date"),
+                       F.col("date").alias("end_date"), "precip_sum7")
 
 
 def dry_spells(repaired: DataFrame, threshold: float = 0.5,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -46,6 +45,8 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         #: Open elements: tag, number, and whether its text is dropped.
         self.open: list[tuple[str, int, bool]] = []
+        #: The numbers of article and main elements.
+        self.articles: set[int] = set()
         self.seen = self.tags = self.link_characters = 0
         self.parts: list[str] = []
 
@@ -63,6 +64,8 @@ class _Blocks(HTMLParser):
             return
         outer = self.open[-1][2] if self.open else False
         self.seen += 1
+        if tag in ("article", "main"):
+            self.articles.add(self.seen)
         self.open.append((tag, self.seen, outer or self._dropped(tag, attrs)))
 
     def handle_endtag(self, tag: str) -> None:
@@ -115,26 +118,36 @@ class _Blocks(HTMLParser):
         self.tags = self.link_characters = 0
 
 
-def content_blocks(blocks: list[Block]) -> list[Block]:
-    """The blocks of the region that holds the clusters of dense text.
+def dense_lengths(blocks: list[Block]) -> np.ndarray:
+    """The length of each block's text outside links, or 0 where text is sparse.
 
     Each block's ratio of text to tags is smoothed over its neighbours by a Gaussian; blocks above half of
-    the page's mean ratio are dense. The innermost element that holds nearly all dense text is the
-    content region. It is kept whole, short paragraphs included, except for blocks that are only links.
+    the page's mean ratio are dense.
     """
-    if not blocks:
-        return []
     lengths = np.array([len(b.text) - b.link_characters for b in blocks], float).clip(0)
     ratios = lengths / np.array([1 + b.tags for b in blocks])
     kernel = np.exp(-0.5 * np.arange(-2, 3) ** 2)
     smooth = np.convolve(ratios, kernel / kernel.sum())[2:-2]
-    dense = smooth >= smooth.mean() / 2
-    inside: Counter[int] = Counter()
-    for block, length in zip(blocks, lengths * dense):
-        for element in block.within:
-            inside[element] += length
-    # Elements are numbered as they open, so of those that hold enough the last one is innermost.
-    region = max((element for element, n in inside.items() if n >= 0.9 * (lengths * dense).sum()), default=None)
+    return lengths * (smooth >= smooth.mean() / 2)
+
+
+def content_blocks(blocks: list[Block], articles: set[int]) -> list[Block]:
+    """The blocks of the region that holds the clusters of dense text.
+
+    Where most dense text is in article or main elements, only that text counts. The content region is the
+    innermost article or main element around all of it, or else the innermost element of any kind. It is
+    kept whole, titles and short paragraphs included, except for blocks that are only links.
+    """
+    if not blocks:
+        return []
+    lengths = dense_lengths(blocks)
+    marked = np.array([not articles.isdisjoint(b.within) for b in blocks])
+    if (lengths * marked).sum() > lengths.sum() / 2:
+        lengths *= marked
+    around = [set(b.within) for b, length in zip(blocks, lengths) if length]
+    common = set.intersection(*around) if around else set()
+    # Elements are numbered as they open, so of those around the same text the last one is innermost.
+    region = max(common & articles or common, default=None)
     return [b for b in blocks if (region is None or region in b.within) and (b.heading or b.link_characters < len(b.text) - b.text.count(" "))]
 
 
@@ -142,7 +155,7 @@ def main_text(html: str) -> str:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    return "\n".join(block.text for block in content_blocks(parser.blocks))
+    return "\n".join(block.text for block in content_blocks(parser.blocks, parser.articles))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

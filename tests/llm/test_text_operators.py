@@ -52,6 +52,15 @@ def test_main_text_leaves_out_what_is_around_the_article():
     assert main_text("") == "" and main_text("<p>") == "" and main_text("plain") == "plain"
 
 
+def test_main_text_keeps_every_part_of_the_article():
+    long, short = ("Some long text. " * 60).strip(), "A short last part."
+    title = f"<h1>Title</h1><div class='entry-content'><p>{long}</p><p>{long}</p></div>"
+    assert main_text(f"<body><article>{title}</article><div><p>{short}</p></div>") == f"Title\n{long}\n{long}"
+    parts = f"<div><p>{long}</p><p>{long}</p></div><div><p>{short}</p></div>"
+    for page in (f"<article>{parts}</article>", f"<div>{parts}</div>", parts):
+        assert main_text(f"<body>{page}") == f"{long}\n{long}\n{short}"
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     """Two invented languages, copies, null and empty texts, repeated rows and columns with clashing names."""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 #: Elements that hold no part of an article.
 DROPPED = frozenset("""aside button dialog footer form head iframe menu nav noscript object script select style svg template
     textarea title""".split())
-#: Words in the class, id or role of elements that hold no part of an article.
+#: Words in the class, id or role of elements that hold no part of an article, unless they are around it.
 DROPPED_NAMES = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo
     cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted recommended related
     replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
@@ -37,18 +39,31 @@ class Block:
     heading: bool
 
 
+class _Piece(NamedTuple):
+    text: str
+    linked: bool
+    #: The elements around it whose names are among DROPPED_NAMES.
+    named: frozenset[int]
+
+
 class _Blocks(HTMLParser):
-    """Collects the blocks of text outside dropped elements from the stream of parser events."""
+    """Collects the blocks of text outside dropped elements from the stream of parser events.
+
+    Elements with dropped names are only noted: whether they are around the article shows at the end.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        #: Open elements: tag, number, and whether its text is dropped.
-        self.open: list[tuple[str, int, bool]] = []
+        #: The pieces of each block, its tags, the elements around it, and whether it is a heading.
+        self.found: list[tuple[list[_Piece], int, tuple[int, ...], bool]] = []
+        #: Open elements: tag, number, whether its text is dropped, and the elements with dropped names up to it.
+        self.open: list[tuple[str, int, bool, frozenset[int]]] = []
+        #: The elements with dropped names around each article and main element that has no such name itself.
+        self.around_articles: dict[int, frozenset[int]] = {}
         #: The numbers of article and main elements.
         self.articles: set[int] = set()
-        self.seen = self.tags = self.link_characters = 0
-        self.parts: list[str] = []
+        self.seen = self.tags = 0
+        self.parts: list[_Piece] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -59,14 +74,19 @@ class _Blocks(HTMLParser):
                 if closed == "p" or tag == closed:
                     self._close(closed, borders)
         elif tag == "br":
-            self.parts.append(" ")
+            self.parts.append(_Piece(" ", False, frozenset()))
         if tag in VOID:
             return
-        outer = self.open[-1][2] if self.open else False
+        _, _, dropped, named = self.open[-1] if self.open else ("", 0, False, frozenset())
         self.seen += 1
+        has_name = self._has_dropped_name(attrs)
         if tag in ("article", "main"):
             self.articles.add(self.seen)
-        self.open.append((tag, self.seen, outer or self._dropped(tag, attrs)))
+            if not has_name:
+                self.around_articles[self.seen] = named
+        elif has_name and tag not in ("html", "body") and tag not in HEADINGS:
+            named |= {self.seen}
+        self.open.append((tag, self.seen, dropped or self._dropped(tag, attrs), named))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -79,24 +99,24 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][2]:
             return
-        self.parts.append(data)
-        if any(tag == "a" for tag, _, _ in self.open[-4:]):
-            self.link_characters += len(data.strip())
+        linked = any(tag == "a" for tag, *_ in self.open[-4:])
+        self.parts.append(_Piece(data, linked, self.open[-1][3] if self.open else frozenset()))
 
     def close(self) -> None:
         super().close()
         self._end_block()
 
     def _dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        in_article = any(outer in ("article", "main") for outer, _, _ in self.open)
+        in_article = any(outer in ("article", "main") for outer, *_ in self.open)
         if tag in DROPPED or tag == "header" and not in_article:
             return True
         if tag in ("html", "body", "article", "main") or tag in HEADINGS:
             return False
         values = dict(attrs)
-        if "hidden" in values or values.get("aria-hidden") == "true":
-            return True
-        names = " ".join(values.get(key) or "" for key in ("class", "id", "role"))
+        return "hidden" in values or values.get("aria-hidden") == "true"
+
+    def _has_dropped_name(self, attrs: list[tuple[str, str | None]]) -> bool:
+        names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
         return not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names.lower()))
 
     def _close(self, tag: str, borders: set[str] | frozenset[str]) -> None:
@@ -109,13 +129,44 @@ class _Blocks(HTMLParser):
                 return
 
     def _end_block(self) -> None:
-        if text := WHITE_SPACE.sub(" ", "".join(self.parts)).strip(" "):
-            around = [(tag, number) for tag, number, _ in self.open if tag in BLOCKS]
+        if self.parts:
+            around = [(tag, number) for tag, number, *_ in self.open if tag in BLOCKS]
             within = tuple(number for tag, number in around if tag not in ("p", "li"))
-            heading = any(tag in HEADINGS for tag, _ in around)
-            self.blocks.append(Block(text, self.tags, self.link_characters, within, heading))
-        self.parts.clear()
-        self.tags = self.link_characters = 0
+            self.found.append((self.parts, self.tags, within, any(tag in HEADINGS for tag, _ in around)))
+            self.parts = []
+        self.tags = 0
+
+    def blocks(self) -> list[Block]:
+        """The blocks of text, without elements that have dropped names and are not around the article."""
+        wrappers = self._wrappers()
+        return [block for found in self.found if (block := _block(*found, wrappers))]
+
+    def _wrappers(self) -> frozenset[int]:
+        """The elements with dropped names around the longest article, or without any around most of the dense text.
+
+        An advert or the comments can be longer than a brief article, so the length counts only without one.
+        """
+        named = frozenset().union(*(piece.named for pieces, *_ in self.found for piece in pieces))
+        if not named:
+            return named
+        found = [(block, pieces) for pieces, *rest in self.found if (block := _block(pieces, *rest, named))]
+        dense = dense_lengths([block for block, _ in found])
+        of_article, of_named = Counter(), Counter()
+        for (block, pieces), length in zip(found, dense):
+            for element in self.around_articles.keys() & set(block.within):
+                of_article[element] += len(block.text)
+            for element in frozenset().union(*(piece.named for piece in pieces)) if length else ():
+                of_named[element] += sum(len(piece.text) for piece in pieces if element in piece.named and not piece.linked)
+        if of_article:
+            return self.around_articles[max(of_article, key=of_article.__getitem__)]
+        return frozenset(element for element, length in of_named.items() if length > dense.sum() / 2)
+
+
+def _block(pieces: list[_Piece], tags: int, within: tuple[int, ...], heading: bool, kept: frozenset[int]) -> Block | None:
+    """The block of those pieces that are in no element with a dropped name but the kept ones."""
+    pieces = [piece for piece in pieces if piece.named <= kept]
+    text = WHITE_SPACE.sub(" ", "".join(piece.text for piece in pieces)).strip(" ")
+    return Block(text, tags, sum(len(piece.text.strip()) for piece in pieces if piece.linked), within, heading) if text else None
 
 
 def dense_lengths(blocks: list[Block]) -> np.ndarray:
@@ -155,7 +206,7 @@ def main_text(html: str) -> str:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    return "\n".join(block.text for block in content_blocks(parser.blocks, parser.articles))
+    return "\n".join(block.text for block in content_blocks(parser.blocks(), parser.articles))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

@@ -61,6 +61,18 @@ def test_main_text_keeps_every_part_of_the_article():
         assert main_text(f"<body>{page}") == f"{long}\n{long}\n{short}"
 
 
+def test_main_text_looks_into_layout_elements_around_the_article():
+    long = ("Some long text. " * 20).strip()
+    sidebar = "<div class='sidebar'><p>Elsewhere on this site.</p></div>"
+    comments = f"<div id='comments'><article class='comment'><p>{long[:100]}</p></article></div>"
+    for text in (f"<article><p>{long}</p></article>", f"<main><p>{long}</p></main>", f"<div><p>{long}</p><p>{long}</p></div>"):
+        for wrapper in ("<div class='content-sidebar-wrap'>", "<div id='page' class='has-sidebar'><div class='no-banner'>"):
+            found = main_text(f"<body>{wrapper}{text}{sidebar}{comments}</div>")
+            assert found == "\n".join([long] * text.count(long))
+    assert main_text("<body><div class='has-sidebar'><article><p>Brief.</p></article></div>") == "Brief."
+    assert main_text(f"<body><div class='ad'>{long}</div><article><p>Brief.</p></article>") == "Brief."
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     """Two invented languages, copies, null and empty texts, repeated rows and columns with clashing names."""

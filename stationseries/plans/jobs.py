@@ -407,7 +407,7 @@ def sensor_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     roll = sensor_daily_rollup(spark, base_dir).withColumnRenamed("day", "date")
     ordered = number_in_date_order(roll, ["station_id"], "date", None)
     full = fx.add_feature_columns(fx.instability_frame(ordered, ["station_id"]))
-    return _stored(spark, base_dir, "station_features", fx.complete_cases(full, ["station_id"]), "station_id")
+    return _stored(spark, base_dir, "sensor_features", fx.complete_cases(full, ["station_id"]), "station_id")
 
 
 # --- approximate summaries, clusters and neighbours ------------------------------------------
@@ -444,7 +444,7 @@ def station_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     merged = cut_lineage(_merged(spark, base_dir))
     ordered = number_in_date_order(merged, ["station_id"], "date", None)
     full = fx.add_feature_columns(fx.instability_frame(ordered, ["station_id"], repair=False))
-    return fx.complete_cases(full, ["station_id"])
+    return _stored(spark, base_dir, "station_features", fx.complete_cases(full, ["station_id"]), "station_id")
 
 
 # --- learned and statistical scores ------------------------------------------------------------

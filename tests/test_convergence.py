@@ -73,3 +73,15 @@ def test_stored_tables_are_replaced_by_a_second_run(spark, data_dir):
         assert job(spark, f"{data_dir}/sf0.001").count() == job(spark, f"{data_dir}/sf0.001").count()
     path = jobs._out(spark, "station_days/" + jobs._input_key(f"{data_dir}/sf0.001"))
     assert spark.read.parquet(path).count() == job(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_station_and_sensor_features_are_stored_apart(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    returned = {"station_features": jobs.station_feature_table(spark, base), "sensor_features": jobs.sensor_feature_table(spark, base)}
+    jobs.station_feature_table(spark, base)
+    for name, table in returned.items():
+        path = jobs._out(spark, f"{name}/{jobs._input_key(base)}")
+        stored = spark.read.schema(table.schema).parquet(path).select(table.columns)
+        assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, table.collect()))
+        assert {x for x in os.listdir(path) if "=" in x} == {f"station_id={r.station_id}" for r in table.select("station_id").distinct().collect()}
+    assert returned["station_features"].count() > 0

@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from stationseries.operators import approx, stations
 from stationseries.operators.components import connected_components
 from stationseries.plans import jobs
@@ -68,6 +70,22 @@ def test_feature_refresh_takes_each_delivery_once_its_lines_arrive(spark, data_d
     assert {r.file_id for r in deliveries.read_feature_table(spark, paths[0], paths[2]).select("file_id").distinct().collect()} <= {some[1]}
 
 
+def test_feature_refresh_follows_the_lines_of_a_file(spark, data_dir):
+    daily = spark.read.parquet(f"{data_dir}/sf0.001/daily_obs.parquet")
+    file_id = daily.agg({"file_id": "min"}).first()[0]
+    whole = daily.where(daily.file_id == file_id).distinct()
+    files = spark.createDataFrame([(file_id, dt.datetime(2024, 1, 1))], "file_id long, received_at timestamp_ntz")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = [os.path.join(root, x) for x in ("table", "rejects", "log")]
+    # Made up for the test: half of a load, with a date that a later load corrects.
+    part = whole.where("row_pos < 100").withColumn("date_raw", F.when(F.col("row_pos") == 50, "no date").otherwise(F.col("date_raw")))
+    assert [deliveries.refresh_features(x, files, *paths) for x in (part, whole, whole.union(whole))] == [1, 1, 0]
+    found = deliveries.read_feature_table(spark, paths[0], paths[2])
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, jobs.fx.climate_feature_table(whole).collect()))
+    rejects = deliveries.read_date_rejects(spark, paths[1], paths[2])
+    assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, jobs.observations.date_rejects(whole).collect()))
+
+
 def test_stored_tables_are_replaced_by_a_second_run(spark, data_dir):
     for job in (jobs.csv_header_validation, jobs.csv_delivery_ingest, jobs.station_daily_merge):
         assert job(spark, f"{data_dir}/sf0.001").count() == job(spark, f"{data_dir}/sf0.001").count()

@@ -17,6 +17,7 @@ from stationseries.llm.language_id import UNKNOWN, identify_language, learn_lang
 from stationseries.llm.near_duplicates import group_near_duplicates
 from stationseries.llm.personal_data import find_personal_data
 from stationseries.llm.sequences import bound_batches
+from stationseries.session import save_round
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -73,8 +74,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table documents."""
+    """Apply all stages to the table documents.
+
+    Each result is stored before the next stage reads it, so that no stage repeats the work of earlier ones.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, sf_dir)
-    return docs
+    for _, stage in STAGES[:-1]:
+        docs = save_round(stage(spark, docs, sf_dir))
+    return STAGES[-1][1](spark, docs, sf_dir)

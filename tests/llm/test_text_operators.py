@@ -4,12 +4,14 @@ import base64
 import os
 import random
 import re
+import tempfile
 
 import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stationseries.llm.bpe_codec import RANKS_FILE, SPLIT_PATTERN, Codec, encode_and_decode
 from stationseries.llm.decontamination import find_benchmark_passages
 from stationseries.llm.html_text import main_text
@@ -18,6 +20,7 @@ from stationseries.llm.near_duplicates import group_near_duplicates
 from stationseries.llm.personal_data import find_personal_data, find_spans
 from stationseries.llm.quality_rules import judge_quality
 from stationseries.llm.sharding import shard_by_size
+from stationseries.session import shared_dir
 
 TOKENIZER_DIR = os.environ["TOKENIZER_DIR"]
 
@@ -73,6 +76,19 @@ def test_main_text_looks_into_layout_elements_around_the_article():
     assert main_text(f"<body><div class='ad'>{long}</div><article><p>Brief.</p></article>") == "Brief."
 
 
+def test_pipeline_stores_what_each_stage_hands_on(spark, monkeypatch):
+    folder, read = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    spark.range(3).write.parquet(f"{folder}/documents.parquet")
+
+    def stage(spark, docs, sf_dir):
+        read.append(docs.inputFiles()[0])
+        return docs.withColumn("id", F.col("id") + 1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", stage), ("b", stage), ("c", stage)])
+    assert sorted(r.id for r in corpus_pipeline.run(spark, folder).collect()) == [3, 4, 5]
+    assert folder in read[0] and all(shared_dir(spark) in path for path in read[1:]) and len({os.path.dirname(path) for path in read}) == 3
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     """Two invented languages, copies, null and empty texts, repeated rows and columns with clashing names."""

@@ -98,12 +98,13 @@ def learn_languages(labelled: DataFrame, tokenizer_dir: str, text_column: str =
                     most_rows: int = 20_000) -> LanguageModel:
     """Count how often each piece occurs in the words of each language.
 
-    Rows without a text or language are left out. Of more than most_rows rows about that many are
-    used, chosen by a hash of the text. Needs at least one row.
+    Rows without a text or language are left out. Of a language with more than most_rows rows about that
+    many are used, chosen by a hash of the text; rarer languages keep all theirs. Needs at least one row.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
-    share = most_rows / max(most_rows, rows.count())
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    chosen = rows.join(F.broadcast(sizes), "lang").where(place * F.col("n") < 1_000_000 * most_rows).select("text", "lang")
     pieces = vocabulary_pieces(tokenizer_dir)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

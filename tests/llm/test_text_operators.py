@@ -113,6 +113,12 @@ def test_languages_are_told_apart(docs):
     assert all(found[k] == ("a" if k % 2 else "b") for k in range(60)) and {found[k] for k in (102, 103, 104)} == {"und"}
 
 
+def test_rare_languages_are_learned_from_all_their_rows(spark):
+    rows = [(f"common words {k}", "a") for k in range(2000)] + [("seltene Texte", "b"), ("noch einer", "b")]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), TOKENIZER_DIR, most_rows=20)
+    assert model.languages == ["a", "b"]
+
+
 def test_benchmark_items_are_found(spark, docs):
     text = docs.where("doc_id = 7").first().text.split()
     items = spark.createDataFrame([(1, " ".join(text[5:16]).upper()), (1, None), (2, "nowhere at all"), (3, text[0] + " " + text[1]), (4, "")], "item_id int, text string")

@@ -14,11 +14,11 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
                             length: int = 400) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts anywhere else.
 
-    Suffixes are sorted blockwise, as for a suffix array of which only ties of `length` bytes matter.
-    A difference cover samples the suffixes, and equal ranks among the sample tell which suffixes can
-    have a tie that long at all. Only these are dealt into buckets; one task sorts one bucket at a
-    time, by the hash of a suffix's first `length` bytes, so that ties of any length cost the same
-    and memory is bounded by the bucket. Matches never cross texts.
+    No suffix array is built, as only the equality of strings matters here, not their order. The search is
+    that of remove_repeated_passages, over bytes: a difference cover chooses positions whose hashed
+    anchors tell where strings can repeat at all, and only there are the 64-bit hashes of `length` bytes
+    compared. So repeats of any length cost the same. Results are exact but for collisions of these
+    hashes. Matches never cross texts.
 
     Returns one row for each row of docs: the id column, n_bytes, n_removed, n_spans (maximal removed
     runs) and kept (the remaining UTF-8 bytes, which may cut a character). A null or empty text has no

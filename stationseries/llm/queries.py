@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationseries.llm.bpe_codec import encode_and_decode
 from stationseries.llm.decontamination import find_benchmark_passages
+from stationseries.llm.filter_audit import audit_filters
 from stationseries.llm.html_text import extract_main_text
 from stationseries.llm.language_id import identify_language, learn_languages
 from stationseries.llm.near_duplicates import group_near_duplicates
@@ -18,6 +20,9 @@ from stationseries.llm.sequences import bound_batches
 from stationseries.llm.sharding import shard_by_size
 from stationseries.llm.substring_dedup import remove_repeated_passages
 from stationseries.llm.suffix_dedup import remove_repeated_strings
+from stationseries.llm.token_files import read_token_files, write_token_files
+from stationseries.llm.tokenizer_alignment import align_tokenizers
+from stationseries.session import shared_dir
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -98,3 +103,22 @@ def languages_identified(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = learn_languages(documents.where(~held_out), os.environ["TOKENIZER_DIR"])
     return identify_language(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def tokenizers_aligned(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in each document."""
+    found = align_tokenizers(_table(spark, sf_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def filters_audited(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order of applying them."""
+    return audit_filters(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def token_files_read(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document's token ids are in the compressed files written for the corpus, and their checksum."""
+    folder = f"{shared_dir(spark)}/token_files/{uuid.uuid4().hex}"
+    write_token_files(_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), folder, end_id=2)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -23,10 +23,10 @@ from pyarrow import fs
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from pyspark.sql.pandas.types import to_arrow_type
 
 from stationseries.llm.entropy_code import LANES, EntropyCode, scale_frequencies
-from stationseries.llm.spaced_pieces import CachedEncoder, cut_at_spaces
+from stationseries.llm.spaced_pieces import ByteLevelEncoder, cut_at_spaces, id_type_of
 from stationseries.session import save_round
 
 BLOCK_IDS = 1 << 16
@@ -35,48 +35,56 @@ GROUPED_BLOCKS = 32
 CHECKPOINT = np.dtype([("offset", "<u8"), ("crc32", "<u4"), ("ids", "<u4")])
 
 
+class TextEncoder(ByteLevelEncoder):
+    """Encodes whole texts and ends each with end_id. It remembers most_pieces pieces, then starts over."""
+
+    def __init__(self, path: str, end_id: int, most_pieces: int = 500_000) -> None:
+        super().__init__(path)
+        self.end, self.most_pieces = np.array(end_id, self.id_type).tobytes(), most_pieces
+        self.known: dict[str, bytes] = {}
+
+    def pack_texts(self, texts: list[str]) -> list[bytes]:
+        cut = [cut_at_spaces(text) for text in texts]
+        if len(self.known) > self.most_pieces:
+            self.known.clear()
+        self.known.update(self.pack_after_space(list(set().union(*cut).difference(self.known))))
+        known = self.known.__getitem__
+        return [self.pack(first) + b"".join(map(known, others)) + self.end for first, *others in cut]
+
+
 @lru_cache(maxsize=1)
-def _encoder(file_name: str) -> CachedEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-    tokenizer = Tokenizer.from_file(SparkFiles.get(file_name))
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return CachedEncoder(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+def _encoder(file_name: str, end_id: int) -> TextEncoder:
+    return TextEncoder(SparkFiles.get(file_name), end_id)
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, id_column: str, text_column: str) -> DataFrame:
-    """The columns id and ids: each text's ids and end_id, as little-endian unsigned 32-bit integers."""
+    """The columns id and ids: each text's packed ids. One more row of each task holds its counts of all ids."""
     docs.sparkSession.sparkContext.addFile(tokenizer_path)
     name = os.path.basename(tokenizer_path)
+    id_type = docs.schema[id_column].dataType
+    schema = pa.schema([("id", to_arrow_type(id_type)), ("ids", pa.binary()), ("counts", pa.list_(pa.int64()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(name), np.uint32(end_id).tobytes()
+        encoder = _encoder(name, end_id)
+        counts = np.zeros(len(encoder.led_by_space), np.int64)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, packed = batch.slice(at, 500), []
-                for text in part["text"].to_pylist():
-                    first, *others = cut_at_spaces(text or "")
-                    packed.append(b"".join(encoder.packed([first, *[" " + piece for piece in others]])) + end)
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(packed, pa.binary())], names=["id", "ids"])
-
-    id_type = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(encode, f"id {id_type}, ids binary")
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
+                packed = encoder.pack_texts([text or "" for text in part["text"].to_pylist()])
+                counts += np.bincount(np.frombuffer(b"".join(packed), encoder.id_type), minlength=len(counts))
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(packed, pa.binary()), pa.nulls(len(part), schema.field("counts").type)], schema=schema)
+        yield pa.RecordBatch.from_pylist([{"counts": counts}], schema)
 
+    return (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+            .mapInArrow(encode, f"id {id_type.simpleString()}, ids binary, counts array<long>"))
 
-def count_ids(encoded: DataFrame) -> np.ndarray:
-    """How often each id occurs."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
-        for batch in batches:
-            for packed in batch["ids"]:
-                found = np.bincount(np.frombuffer(packed.as_buffer(), "<u4"), minlength=len(counts))
-                found[:len(counts)] += counts
-                counts = found
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["token", "n"])
 
+def total_counts(encoded: DataFrame) -> np.ndarray:
+    """How often each id of the vocabulary occurs."""
     # At most one row for each id of the vocabulary.
-    rows = encoded.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(max((row["token"] for row in rows), default=-1) + 1, np.int64)
+    rows = (encoded.where("counts IS NOT NULL").select(F.posexplode("counts").alias("token", "n")).groupBy("token")
+            .agg(F.sum("n").alias("n")).collect())
+    counts = np.zeros(len(rows), np.int64)
     for row in rows:
         counts[row["token"]] = row["n"]
     return counts
@@ -85,18 +93,18 @@ def count_ids(encoded: DataFrame) -> np.ndarray:
 class _TokenFile:
     """Writes ids to one file, and codes a group of blocks whenever enough ids are there."""
 
-    def __init__(self, folder: str, name: str, code: EntropyCode) -> None:
+    def __init__(self, folder: str, name: str, code: EntropyCode, id_type: np.dtype) -> None:
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path)
         self.file = store.open_output_stream(f"{path}/{name}")
-        self.code, self.waiting, self.n_waiting, self.offset = code, [], 0, 0
+        self.code, self.id_type, self.waiting, self.n_waiting, self.offset = code, id_type, [], 0, 0
         self.checkpoints: list[tuple[int, int, int]] = []
 
     def add(self, packed: bytes) -> None:
         self.waiting.append(packed)
-        self.n_waiting += len(packed) // 4
+        self.n_waiting += len(packed) // self.id_type.itemsize
         if self.n_waiting >= GROUPED_BLOCKS * BLOCK_IDS:
-            ids = np.frombuffer(b"".join(self.waiting), "<u4")
+            ids = np.frombuffer(b"".join(self.waiting), self.id_type)
             whole = len(ids) // BLOCK_IDS * BLOCK_IDS
             for at in range(0, whole, GROUPED_BLOCKS * BLOCK_IDS):
                 self._write(ids[at:min(whole, at + GROUPED_BLOCKS * BLOCK_IDS)].reshape(-1, BLOCK_IDS), BLOCK_IDS)
@@ -109,7 +117,7 @@ class _TokenFile:
             self.offset += self.file.write(content)
 
     def close(self) -> None:
-        ids = np.frombuffer(b"".join(self.waiting), "<u4")
+        ids = np.frombuffer(b"".join(self.waiting), self.id_type)
         for at in range(0, len(ids), BLOCK_IDS):
             own = ids[at:at + BLOCK_IDS]
             # The last id fills up the last step; the checkpoint tells how many ids count.
@@ -129,8 +137,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     """
     spark = docs.sparkSession
     encoded = save_round(encode_texts(docs, tokenizer_path, end_id, id_column, text_column))
-    counts = count_ids(encoded)
+    counts = total_counts(encoded)
     frequencies = scale_frequencies(counts)
+    id_type = id_type_of(len(counts))
     spark.createDataFrame([(i, int(frequencies[i])) for i in np.flatnonzero(frequencies).tolist()],
                           "token long, frequency long").coalesce(1).write.parquet(f"{folder}/frequencies")
 
@@ -140,10 +149,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         for batch in batches:
             if not len(batch):
                 continue
-            file = file or _TokenFile(f"{folder}/tokens", name, EntropyCode(frequencies))
-            sizes = np.array([len(packed) // 4 for packed in batch["ids"].to_pylist()], np.int64)
-            for packed in batch["ids"]:
-                file.add(packed.as_py())
+            file = file or _TokenFile(f"{folder}/tokens", name, EntropyCode(frequencies), id_type)
+            texts = batch["ids"].to_pylist()
+            for packed in texts:
+                file.add(packed)
+            sizes = np.array([len(packed) // id_type.itemsize for packed in texts], np.int64)
             starts = at + np.cumsum(sizes) - sizes
             at += int(sizes.sum())
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array([name] * len(batch)), pa.array(starts), pa.array(sizes)],
@@ -151,10 +161,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         if file:
             file.close()
 
-    id_type = docs.schema[id_column].dataType.simpleString()
     files = max(1, math.ceil(counts.sum() / file_ids))
-    written = save_round(encoded.repartitionByRange(files, "id", F.xxhash64("ids")).sortWithinPartitions("id")
-                         .mapInArrow(write, f"id {id_type}, file string, start_in_file long, n_tokens long"))
+    texts = encoded.where("counts IS NULL").select("id", "ids")
+    written = save_round(texts.repartitionByRange(files, "id", F.xxhash64("ids")).sortWithinPartitions("id")
+                         .mapInArrow(write, f"id {texts.schema['id'].dataType.simpleString()}, file string, start_in_file long, n_tokens long"))
     totals = written.groupBy("file").agg(F.sum("n_tokens").alias("n"))
     # One row for each file; their names begin with their places in the order.
     before = totals.select("file", (F.sum("n").over(Window.orderBy("file")) - F.col("n")).alias("before"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,9 @@ import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stationseries.llm.bpe_codec import byte_characters
-from stationseries.llm.spaced_pieces import CachedEncoder, cut_at_spaces
+from stationseries.llm.spaced_pieces import ByteLevelEncoder, cut_at_spaces
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -39,25 +39,24 @@ class TokenizerPair:
     """A byte-level vocabulary (A) and one of pieces with byte fallback (B), and the bytes of their tokens."""
 
     def __init__(self, byte_level_path: str, piece_path: str) -> None:
-        a = Tokenizer.from_file(byte_level_path)
-        a.encode_special_tokens = True  # their strings in a text are ordinary text
-        b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
-        self.encoders = (
-            CachedEncoder(lambda pieces: [e.ids for e in a.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]),
-            CachedEncoder(lambda pieces: b.encode(pieces, num_threads=1)))  # it adds the space itself
+        self.a = ByteLevelEncoder(byte_level_path)
+        self.b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         byte_of = {character: byte for byte, character in byte_characters().items()}
-        a_names = map(a.id_to_token, range(a.get_vocab_size()))
-        b_names = map(b.id_to_piece, range(b.get_piece_size()))
+        a_names = map(self.a.tokenizer.id_to_token, range(self.a.tokenizer.get_vocab_size()))
+        b_names = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.tokens = (Tokens([bytes(map(byte_of.__getitem__, name)) for name in a_names]),
-                       Tokens([bytes([int(name[3:5], 16)]) if b.is_byte(number) else name.replace(SPACE_MARK, " ").encode()
+                       Tokens([bytes([int(name[3:5], 16)]) if self.b.is_byte(number) else name.replace(SPACE_MARK, " ").encode()
                                for number, name in enumerate(b_names)]))
         #: Every id in print, with each mark that can follow it.
         self.printed = [f"{number}{mark}" for number in range(max(len(t.lengths) for t in self.tokens)) for mark in ",|;\n"]
 
-
-def _flat(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids one after another, and the number of ids of each piece."""
-    return np.frombuffer(b"".join(packed), np.uint32).astype(np.int64), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+    def encode(self, pieces: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
+        """For A and B all ids, one after another, and the number of ids of each piece, led by a space."""
+        packed = self.a.pack_after_space(pieces)
+        a_ids = [packed[piece] for piece in pieces]
+        b_ids = self.b.encode(pieces, num_threads=1)  # it adds the space itself
+        return ((np.frombuffer(b"".join(a_ids), self.a.id_type).astype(np.int64), np.array(list(map(len, a_ids)), np.int64) // self.a.id_type.itemsize),
+                (np.array([i for ids in b_ids for i in ids], np.int64), np.array(list(map(len, b_ids)), np.int64)))
 
 
 def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -73,7 +72,7 @@ class Alignment:
     """
 
     def __init__(self, pair: TokenizerPair, pieces: list[str]) -> None:
-        encoded = [_flat(encoder.packed(pieces)) for encoder in pair.encoders]
+        encoded = pair.encode(pieces)
         led = [(" " + piece).encode() for piece in pieces]
         sizes = np.fromiter(map(len, led), np.int64, len(led))
         text = np.frombuffer(b"".join(led), np.uint8)
@@ -90,6 +89,7 @@ class Alignment:
         starts = [end - tokens.lengths[own] for tokens, own, end in zip(pair.tokens, ids, ends)]
         self._group(pair, ids, starts, ends)
         self._link(ids, starts, ends)
+        self.counts = np.array([self.n_a, self.n_b, self.n_groups, self.n_links], np.int64)
 
     def _group(self, pair: TokenizerPair, ids: list[np.ndarray], starts: list[np.ndarray], ends: list[np.ndarray]) -> None:
         """Order all tokens by start; a group ends where the next start reaches the greatest end so far."""
@@ -122,35 +122,78 @@ class Alignment:
         self.n_links = np.bincount(owner, minlength=len(self.n_a))
 
 
-class _Block:
-    """The texts of one block as numbers of their distinct pieces. Texts that a tokenizer alters have none."""
+class _Numbers(dict):
+    """Gives each new key the next number."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
+class KnownPieces:
+    """The alignments of all pieces met so far, each made once.
 
-    def __init__(self, pair: TokenizerPair, texts: list[str | None]) -> None:
-        known: dict[str, int] = {}
-        # A piece gets the next number where it is new.
-        of_text = [np.array([known.setdefault(p, len(known)) for p in cut_at_spaces(text)] if text else [], np.int64) for text in texts]
-        self.aligned = Alignment(pair, list(known))
-        self.texts = [own if self.aligned.faithful[own].all() else own[:0] for own in of_text]
+    With more than most_pieces of them it starts over when it gets the next block of texts.
+    """
+
+    def __init__(self, pair: TokenizerPair, most_pieces: int = 500_000) -> None:
+        self.pair, self.most_pieces = pair, most_pieces
+        self._start_over()
+
+    def _start_over(self) -> None:
+        self.numbers = _Numbers()
+        none = Alignment(self.pair, [])
+        self.faithful, self.printed, self.linked = none.faithful, none.printed, none.linked
+        #: Tokens of A, tokens of B, groups and links of each piece.
+        self.counts = none.counts
+
+    def number(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The numbers of each text's pieces. Texts that a tokenizer alters have none."""
+        if len(self.numbers) > self.most_pieces:
+            self._start_over()
+        before, number = len(self.numbers), self.numbers.__getitem__
+        of_text = [np.array(list(map(number, cut_at_spaces(text))) if text else [], np.int64) for text in texts]
+        new = list(islice(self.numbers, before, None))
+        # In parts, as the arrays of one part are several times as long as its text.
+        added = [Alignment(self.pair, new[at:at + 20_000]) for at in range(0, len(new), 20_000)]
+        for name, axis in (("faithful", 0), ("printed", 0), ("linked", 0), ("counts", 1)):
+            setattr(self, name, np.concatenate([getattr(self, name), *(getattr(x, name) for x in added)], axis))
+        return [own if self.faithful[own].all() else own[:0] for own in of_text]
+
+
+class _Block:
+    """The texts of one block as numbers of pieces, and the links of the pieces that it holds."""
+
+    def __init__(self, known: KnownPieces, texts: list[str | None]) -> None:
+        self.texts = known.number(texts)
+        self.known = known
+        often = np.bincount(np.concatenate([*self.texts, np.zeros(0, np.int64)]), minlength=len(known.numbers))
+        self.pieces = np.flatnonzero(often)
+        links = known.counts[3]
+        self.n_links = links[self.pieces]
+        first = (np.cumsum(links) - links)[self.pieces]
+        self.linked = known.linked[np.repeat(first - np.cumsum(self.n_links) + self.n_links, self.n_links) + np.arange(self.n_links.sum())]
+        self.often = np.repeat(often[self.pieces], self.n_links)
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct linked pairs of ids and their numbers of links in this block."""
-        often = np.bincount(np.concatenate([*self.texts, np.zeros(0, np.int64)]), minlength=len(self.aligned.n_links))
-        pairs, place = np.unique(self.aligned.linked, return_inverse=True)
-        counts = np.bincount(place, np.repeat(often, self.aligned.n_links), len(pairs)).astype(np.int64)
-        return pairs[counts > 0], counts[counts > 0]
+        pairs, place = np.unique(self.linked, return_inverse=True)
+        return pairs, np.bincount(place, self.often, len(pairs)).astype(np.int64)
 
-    def sums(self, of_piece: np.ndarray) -> pa.Array:
-        return pa.array([int(of_piece[own].sum()) for own in self.texts], pa.int64())
+    def sums(self, of_link: np.ndarray) -> np.ndarray:
+        """The sum over the links of each known piece; 0 for those that the block lacks."""
+        found = np.zeros(len(self.known.numbers), np.int64)
+        found[self.pieces] = _sums(of_link, self.n_links)
+        return found
 
 
 @lru_cache(maxsize=1)
-def _pair() -> TokenizerPair:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-    return TokenizerPair(SparkFiles.get(BYTE_LEVEL_FILE), SparkFiles.get(PIECE_FILE))
+def _known() -> KnownPieces:
+    return KnownPieces(TokenizerPair(SparkFiles.get(BYTE_LEVEL_FILE), SparkFiles.get(PIECE_FILE)))
 
 
 def align_tokenizers(docs: DataFrame, tokenizer_dir: str, id_column: str = "doc_id", text_column: str = "text",
-                     block_bytes: int = 4 << 20) -> DataFrame:
+                     block_bytes: int = 2 << 20) -> DataFrame:
     """Encode every text with two tokenizers and align their tokens byte by byte.
 
     Both encode the text led by one space. Where tokens of both end at the same byte, a group ends. Each pair
@@ -171,24 +214,17 @@ def align_tokenizers(docs: DataFrame, tokenizer_dir: str, id_column: str = "doc_
     blocks = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), block.alias("block")).repartition("block").groupBy("block")
 
     def count(table: pa.Table) -> pa.Table:
-        pairs, counts = _Block(_pair(), table["text"].to_pylist()).pairs()
+        pairs, counts = _Block(_known(), table["text"].to_pylist()).pairs()
         return pa.table({"block": pa.repeat(table["block"][0], len(pairs)), "pair": pairs, "n": counts})
 
     def align(table: pa.Table, totals: pa.Table) -> pa.Table:
-        own = _Block(_pair(), table["text"].to_pylist())
-        aligned = own.aligned
-        total, best = np.zeros(len(aligned.linked), np.int64), np.zeros(len(aligned.linked), np.int64)
-        if len(totals):
-            totals = totals.sort_by("pair")
-            pairs = totals["pair"].to_numpy()
-            place = np.minimum(np.searchsorted(pairs, aligned.linked), len(pairs) - 1)
-            # Pieces that occur only in altered texts may have pairs without a total; no text counts them.
-            total, best = totals["total"].to_numpy()[place], totals["best"].to_numpy()[place].astype(np.int64)
-        return pa.table([
-            table["id"], *map(own.sums, (aligned.n_a, aligned.n_b, aligned.n_groups, aligned.n_links,
-                                         _sums(best, aligned.n_links), _sums(total, aligned.n_links))),
-            pa.array([";".join(aligned.printed[pieces]) for pieces in own.texts], pa.string())],
-            names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+        own = _Block(_known(), table["text"].to_pylist())
+        totals = totals.sort_by("pair")
+        place = np.searchsorted(totals["pair"].to_numpy(), own.linked)  # every pair of the block has a total
+        sums = np.array([*own.known.counts, own.sums(totals["best"].to_numpy()[place]), own.sums(totals["total"].to_numpy()[place])])
+        of_text = np.array([sums[:, pieces].sum(axis=1) for pieces in own.texts], np.int64).reshape(-1, len(sums))
+        return pa.table([table["id"], *map(pa.array, of_text.T), pa.array([";".join(own.known.printed[pieces]) for pieces in own.texts], pa.string())],
+                        names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
     counted = blocks.applyInArrow(count, "block long, pair long, n long")
     totals = counted.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stationseries.llm.bpe_codec import byte_characters
 from stationseries.llm.spaced_pieces import ByteLevelEncoder, cut_at_spaces
+from stationseries.session import save_round
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -226,7 +227,7 @@ def align_tokenizers(docs: DataFrame, tokenizer_dir: str, id_column: str = "doc_
         return pa.table([table["id"], *map(pa.array, of_text.T), pa.array([";".join(own.known.printed[pieces]) for pieces in own.texts], pa.string())],
                         names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
-    counted = blocks.applyInArrow(count, "block long, pair long, n long")
+    counted = save_round(blocks.applyInArrow(count, "block long, pair long, n long"))
     totals = counted.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
     highest = totals.groupBy("b").agg(F.max("total").alias("highest"))
     judged = totals.join(highest, "b").select("pair", "total", (F.col("total") == F.col("highest")).alias("best"))

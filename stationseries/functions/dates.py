@@ -33,7 +33,8 @@ def _field(parts: Column, i: int) -> Column:
     return F.when(digits_only, text.try_cast("bigint"))
 
 
-def _make_date(year: Column, month: Column, day: Column) -> Column:
+def date_or_null(year: Column, month: Column, day: Column) -> Column:
+    """The calendar date, or null if there is no such day."""
     ts = F.try_make_timestamp_ntz(year.try_cast("int"), month.try_cast("int"), day.try_cast("int"),
                                   F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
     return ts.cast("date")
@@ -58,8 +59,8 @@ def with_date_candidates(df: DataFrame, date_raw: str = "date_raw", pivot: int =
     ambiguous = (y >= 1) & (y < pivot)
     early = F.when(ambiguous, y + 1900).otherwise(fixed)
     late = F.when(ambiguous, y + 2000).otherwise(fixed)
-    return (df.withColumn("_date_early", _make_date(early, F.col("_mm"), F.col("_dd")))
-            .withColumn("_date_late", F.when(ambiguous, _make_date(late, F.col("_mm"), F.col("_dd")))
+    return (df.withColumn("_date_early", date_or_null(early, F.col("_mm"), F.col("_dd")))
+            .withColumn("_date_late", F.when(ambiguous, date_or_null(late, F.col("_mm"), F.col("_dd")))
                         .otherwise(F.col("_date_early")))
             .drop("_dd", "_mm", "_yy"))
 

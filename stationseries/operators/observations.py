@@ -112,12 +112,17 @@ def repaired_frame(ordered: DataFrame, keys: Sequence[str], chunk_rows: int = se
 REPAIRED_COLUMNS = ["station_id", "file_id", "row_pos", "date", "seq", *MEASURES]
 
 
+def repaired_series(ordered: DataFrame, keys: Sequence[str], chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Numbered rows of each series with their measures repaired by rules R1-R5."""
+    frame = repaired_frame(ordered, keys, chunk_rows, back=0, ahead=0, materialize=True)
+    return frame.filter(F.col(series.CORE)).select(ordered.columns)
+
+
 def repaired_observations(daily: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS,
                           pivot: int = DEFAULT_PIVOT, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Every dated line with its measures repaired by rules R1-R5."""
     ordered = chronological_order(daily, pivot, cutoff, keep_measures=True)
-    frame = repaired_frame(ordered, FILE_KEYS, chunk_rows, back=0, ahead=0, materialize=True)
-    return frame.filter(F.col(series.CORE)).select(*REPAIRED_COLUMNS)
+    return repaired_series(ordered, FILE_KEYS, chunk_rows).select(*REPAIRED_COLUMNS)
 
 
 # --- the same steps as SQL (DuckDB dialect), over a view named daily_obs ----------------------

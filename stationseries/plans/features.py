@@ -29,20 +29,23 @@ PUBLISHED = ["DATE", *FEATURES, TARGET]
 FILE_ID_COLUMNS = ["station_id", "file_id", "row_pos"]
 
 
-def instability_frame(ordered: DataFrame, keys: Sequence[str],
-                      chunk_rows: int = series.DEFAULT_CHUNK_ROWS, repair: bool = True) -> DataFrame:
-    """One row per ordered line with repaired measures, every signal, the components and the index.
+def seasonal_signals(ordered: DataFrame, keys: Sequence[str],
+                     chunk_rows: int = series.DEFAULT_CHUNK_ROWS, repair: bool = True) -> DataFrame:
+    """One row per ordered line with repaired measures, every signal and the distances from seasonal normals.
 
     ``ordered`` holds ``keys``, ``date``, ``seq`` and the five measures. The windowed signals
-    are saved once before the seasonal normals and the index bounds, two small aggregates that
-    are joined back to them.
+    are saved once before the seasonal normals, a small aggregate that is joined back to them.
     """
     frame = observations.repaired_frame(ordered, keys, chunk_rows, repair=repair, materialize=True)
     frame = signals.add_row_quantities(frame)
     sig = cut_lineage(signals.add_window_signals(frame, keys).drop("date_lag6", "e_sat", "e_act", "wet"))
-    sig = index.add_seasonal_anomalies(sig, keys)
-    sig = index.add_components(sig)
-    return index.add_scaled_index(sig, keys)
+    return index.add_seasonal_anomalies(sig, keys)
+
+
+def instability_frame(ordered: DataFrame, keys: Sequence[str],
+                      chunk_rows: int = series.DEFAULT_CHUNK_ROWS, repair: bool = True) -> DataFrame:
+    """:func:`seasonal_signals` with the components and the index, raw and scaled over the series."""
+    return index.add_scaled_index(index.add_components(seasonal_signals(ordered, keys, chunk_rows, repair)), keys)
 
 
 def add_feature_columns(df: DataFrame) -> DataFrame:

@@ -302,10 +302,15 @@ def _input_key(base_dir: str) -> str:
     return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def output_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """The folder of a job's table for one input folder."""
+    return _out(spark, f"{name}/{_input_key(base_dir)}")
+
+
 def _stored(spark: SparkSession, base_dir: str, name: str, table: DataFrame, *partitions: str) -> DataFrame:
     """Write a job's table below the shared folder, in place of what an earlier run over this input left."""
     table = cut_lineage(table)
-    path = _out(spark, f"{name}/{_input_key(base_dir)}")
+    path = output_path(spark, base_dir, name)
     rows = table.hint("rebalance", *partitions) if partitions else table
     rows.write.mode("overwrite").partitionBy(*partitions).parquet(path)
     return table

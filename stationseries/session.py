@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins against the small per-series
@@ -58,10 +57,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            return df.persist(StorageLevel.MEMORY_AND_DISK)
-        sc.setCheckpointDir(configured)
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
@@ -69,12 +65,8 @@ def save_round(df: DataFrame) -> DataFrame:
     """Write one round of a loop as a table in the shared folder and read it back.
 
     A checkpoint keeps the estimated size of its plan, and estimates of joins multiply from round to
-    round until planning takes longer than the work; a table has its true size. Without a shared
-    folder the result is cached instead.
+    round until planning takes longer than the work; a table has its true size.
     """
-    try:
-        path = f"{shared_dir(df.sparkSession)}/rounds/{uuid.uuid4().hex}"
-    except RuntimeError:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{shared_dir(df.sparkSession)}/rounds/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from stationseries.llm.sequences import BYTE_VALUES, NOT_WHITE_SPACE, Runs, batc
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 LONGEST_PIECE = 10
+#: Words of more bytes are gone through in parts of at least LEAST_PART bytes.
+LONG_WORD, LEAST_PART = 8192, 256
 BATCH_BYTES = 2 << 20
 #: The distinct words that a worker keeps with their scores; beyond it, it starts over.
 CACHED_WORDS = 2_000_000
@@ -52,6 +55,51 @@ class Pieces:
         return found
 
 
+def long_word_log_probability(runs: Runs, start: int, end: int, pieces: Pieces, models: np.ndarray) -> np.ndarray:
+    """The same as word_log_probabilities for one word from start to end, cut into parts that are gone through together.
+
+    The forward values at the end of a part depend linearly on the last LONGEST_PIECE ones before it, so each
+    part is gone through from every one of those, and the parts are then put together one after another. No
+    segmentation is left out.
+    """
+    by_piece = np.ascontiguousarray(models.T)
+    size = max(LEAST_PART, math.isqrt(end - start))
+
+    def go_through(starts: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+        # By how far back the value lies, part, how far back the walk began, and language.
+        recent = np.zeros((LONGEST_PIECE, len(starts), LONGEST_PIECE, len(models)))
+        for back in range(LONGEST_PIECE):
+            recent[-back % LONGEST_PIECE, :, back] = 1
+        scale = np.zeros((len(starts), len(models)))
+        for position in range(1, steps + 1):
+            at = starts + position
+            value = np.zeros(recent.shape[1:])
+            for length in range(1, LONGEST_PIECE + 1):
+                # Before the word's start every value is 0, whatever is read there.
+                value += recent[(position - length) % LONGEST_PIECE] * by_piece[pieces.ids(runs.hashes(np.maximum(at - length, 0), at))][:, None]
+            recent[position % LONGEST_PIECE] = value
+            if position % 8 == 0 or position == steps:
+                top = recent.max(axis=(0, 2))
+                recent /= top[None, :, None]
+                scale += np.log(top)
+        return recent[(steps - np.arange(LONGEST_PIECE)) % LONGEST_PIECE], scale
+
+    first = (end - start) % size or size
+    value = np.zeros((LONGEST_PIECE, len(models)))
+    value[0] = 1
+    total = np.zeros(len(models))
+    for starts, steps in ((np.array([start]), first), (np.arange(start + first, end, size), size)):
+        if len(starts):
+            after, scale = go_through(starts, steps)
+            total += scale.sum(axis=0)
+            for part in range(len(starts)):
+                value = (after[:, part] * value).sum(axis=1)
+                top = value.max(axis=0)
+                value /= top
+                total += np.log(top)
+    return total + np.log(value[0])
+
+
 def word_log_probabilities(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Pieces, models: np.ndarray) -> np.ndarray:
     """For each word and language, the logarithm of its probability summed over all segmentations.
 
@@ -99,7 +147,8 @@ def learn_languages(labelled: DataFrame, tokenizer_dir: str, text_column: str =
     """Count how often each piece occurs in the words of each language.
 
     Rows without a text or language are left out. Of a language with more than most_rows rows about that
-    many are used, chosen by a hash of the text; rarer languages keep all theirs. Needs at least one row.
+    many are used, chosen by a hash of the text; rarer languages keep all theirs. Without any labelled row the
+    model knows no language.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
@@ -154,7 +203,12 @@ class _WordScores:
         if len(self.words) + len(new) > CACHED_WORDS:
             self._forget()
             new = first
-        scores = word_log_probabilities(data, starts[new], ends[new], self.pieces, self.model.probabilities)
+        scores = np.empty((len(new), len(self.model.languages)))
+        long = ends[new] - starts[new] > LONG_WORD
+        scores[~long] = word_log_probabilities(data, starts[new[~long]], ends[new[~long]], self.pieces, self.model.probabilities)
+        for place_of_long in np.flatnonzero(long):
+            word = new[place_of_long]
+            scores[place_of_long] = long_word_log_probability(runs, starts[word], ends[word], self.pieces, self.model.probabilities)
         merged = np.concatenate([self.words, runs.hashes(starts[new], ends[new])])
         order = np.argsort(merged, kind="stable")
         self.words, self.scores = merged[order], np.concatenate([self.scores, scores])[order]
@@ -170,8 +224,13 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "d
     the product over its words. All languages are equally likely beforehand.
 
     Returns one row for each row of docs: the id column, lang_pred and score, the probability of that language.
-    A null text, or one without any letter, gets "und" and the score 0. Other columns of docs are ignored.
+    A null text, or one without any letter, gets "und" and the score 0, and so does every text if the model knows
+    no language. Other columns of docs are ignored.
     """
+    id_type = docs.schema[id_column].dataType.simpleString()
+    if not model.languages:
+        return docs.select(id_column, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordScores(model)
         for part in batches_by_size(batches, "text", BATCH_BYTES):
@@ -184,6 +243,5 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "d
             yield pa.RecordBatch.from_arrays([part["id"], pa.array(names, pa.string()), pa.array(np.where(lettered, score, 0.0))],
                                              names=["id", "lang_pred", "score"])
 
-    id_type = docs.schema[id_column].dataType.simpleString()
     return (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
             .mapInArrow(identify, f"id {id_type}, lang_pred string, score double").withColumnRenamed("id", id_column))

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -15,10 +16,11 @@ import corpus_pipeline
 from stationseries.llm.bpe_codec import RANKS_FILE, SPLIT_PATTERN, Codec, encode_and_decode
 from stationseries.llm.decontamination import find_benchmark_passages
 from stationseries.llm.html_text import main_text
-from stationseries.llm.language_id import identify_language, learn_languages
+from stationseries.llm.language_id import Pieces, identify_language, learn_languages, long_word_log_probability, vocabulary_pieces, word_log_probabilities
 from stationseries.llm.near_duplicates import group_near_duplicates
 from stationseries.llm.personal_data import find_personal_data, find_spans
 from stationseries.llm.quality_rules import judge_quality
+from stationseries.llm.sequences import BYTE_VALUES, Runs
 from stationseries.llm.sharding import shard_by_size
 from stationseries.session import shared_dir
 
@@ -76,6 +78,20 @@ def test_main_text_looks_into_layout_elements_around_the_article():
     assert main_text(f"<body><div class='ad'>{long}</div><article><p>Brief.</p></article>") == "Brief."
 
 
+def test_main_text_keeps_links_of_the_article_but_no_menus():
+    article = "<article><p>Some text that is long enough.</p><p><a>Read the full report</a></p><ul><li><a>One</a><li><a>Two</a></ul></article>"
+    expected = "Some text that is long enough.\nRead the full report\nOne\nTwo"
+    assert main_text(f"<body><ul><li><a>Home</a></ul>{article}<ul><li><a>Next</a></ul>") == expected
+    assert main_text("<div><ul><li><a>Home</a></ul><p>Some text that is long enough.</p></div>") == "Some text that is long enough."
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<span>", "<div class='ad'>", "<ul><li>"])
+def test_pages_with_many_unclosed_elements_take_little_time(tag):
+    before = time.process_time()
+    main_text("<p>text" + tag.join(f"some words {k}" for k in range(8000)))
+    assert time.process_time() - before < 3
+
+
 def test_pipeline_stores_what_each_stage_hands_on(spark, monkeypatch):
     folder, read = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
     spark.range(3).write.parquet(f"{folder}/documents.parquet")
@@ -113,6 +129,22 @@ def test_languages_are_told_apart(docs):
     assert all(found[k] == ("a" if k % 2 else "b") for k in range(60)) and {found[k] for k in (102, 103, 104)} == {"und"}
 
 
+def test_without_labelled_rows_no_language_is_known(docs):
+    model = learn_languages(docs.withColumn("lang", F.lit(None).cast("string")), TOKENIZER_DIR)
+    assert {(r.lang_pred, r.score) for r in identify_language(docs, model).collect()} == {("und", 0.0)}
+    assert identify_language(docs.limit(0), model).count() == 0
+
+
+def test_long_words_are_scored_like_short_ones():
+    pieces, rng = vocabulary_pieces(TOKENIZER_DIR), np.random.default_rng(1)
+    models = rng.random((3, len(pieces))) ** 6
+    models = np.hstack([models / models.sum(axis=1, keepdims=True), np.zeros((3, 1))])
+    for length in (1, 256, 257, 3000):
+        data = np.frombuffer(("x " + "".join(rng.choice(list("abteh漢é"), length))).encode(), np.uint8)
+        whole = word_log_probabilities(data, np.array([2]), np.array([len(data)]), Pieces(pieces), models)[0]
+        assert long_word_log_probability(Runs(BYTE_VALUES[data]), 2, len(data), Pieces(pieces), models) == pytest.approx(whole)
+
+
 def test_rare_languages_are_learned_from_all_their_rows(spark):
     rows = [(f"common words {k}", "a") for k in range(2000)] + [("seltene Texte", "b"), ("noch einer", "b")]
     model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), TOKENIZER_DIR, most_rows=20)

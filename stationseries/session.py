@@ -52,8 +52,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Used where one intermediate feeds several branches (a small aggregate joined back to it):
     without the cut every branch would repeat the upstream scans and shuffles, and a lost
-    executor would force the whole chain to be recomputed. When the session names no
-    checkpoint folder the result is cached instead; Spark recomputes what a lost executor held.
+    executor would force the whole chain to be recomputed.
     """
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationseries.operators import archive, climate
+from stationseries.operators import archive, archive_quality, climate, observations
 from stationseries.plans import jobs
 from stationseries.sources import csv_deliveries, snapshots
 from stationseries.sources.tables import read_table, table_path
@@ -33,6 +33,25 @@ def consolidated_station_archive(spark: SparkSession, base_dir: str) -> DataFram
     return snapshots.refresh(spark, folder, f"{archive.RULES_VERSION}:{state}", build, ["station_id", "date"])
 
 
+def quality_controlled_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The archive without values that fail a test, and what they failed; kept as a table."""
+    days = consolidated_station_archive(spark, base_dir)
+    source = snapshots.last_entry(spark, jobs.output_path(spark, base_dir, "station_archive"))["snapshot"]
+    return snapshots.refresh(spark, jobs.output_path(spark, base_dir, "clean_archive"), f"{archive_quality.RULES_VERSION}:{source}",
+                             lambda: archive_quality.quality_controlled_archive(days), ["station_id", "date"])
+
+
+def station_day_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every earlier state of the merged station-days with the time for which it held; kept as a table."""
+    def build() -> DataFrame:
+        repaired = observations.repaired_observations(read_table(spark, base_dir, "daily_obs"))
+        return archive_quality.station_day_history(repaired, read_table(spark, base_dir, "obs_files"))
+
+    state = snapshots.files_state(spark, [table_path(base_dir, name) for name in ("daily_obs", "obs_files")])
+    return snapshots.refresh(spark, jobs.output_path(spark, base_dir, "station_day_history"), f"{archive_quality.RULES_VERSION}:{state}",
+                             build, ["station_id", "date", "version"])
+
+
 def warm_spells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spells of at least three days that were unusually hot for the time of year."""
     return climate.warm_spells(consolidated_station_archive(spark, base_dir))

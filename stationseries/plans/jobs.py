@@ -242,6 +242,12 @@ def feature_rank_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranking.rank_consensus(feature_ranking_report(spark, base_dir))
 
 
+def pruning_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predictions of the index on held-out months, with all features and without the five weakest."""
+    from stationseries.operators import pruning
+    return pruning.pruning_validation(fx.climate_feature_table(_daily(spark, base_dir)))
+
+
 # --- stations ------------------------------------------------------------------------------
 
 def _merged(spark: SparkSession, base_dir: str) -> DataFrame:

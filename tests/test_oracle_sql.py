@@ -1,7 +1,7 @@
 import pytest
 
-from stationseries.operators import index, observations, quality, signals
-from stationseries.plans import features, jobs, reports
+from stationseries.operators import archive_quality, index, observations, quality, signals
+from stationseries.plans import archive_jobs, features, jobs, reports
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -39,6 +39,7 @@ CASES = [
     ("climate_feature_table", jobs.climate_feature_table, features.CLIMATE_FEATURE_TABLE_SQL, ["file_id", "row_pos"]),
     ("dataset_summary", jobs.dataset_summary, reports.DATASET_SUMMARY_SQL, ["file_id"]),
     ("most_unstable_days", jobs.most_unstable_days, reports.MOST_UNSTABLE_DAYS_SQL, ["file_id", "rank"]),
+    ("station_day_history", archive_jobs.station_day_history, archive_quality.STATION_DAY_HISTORY_SQL, ["station_id", "date", "version"]),
 ]
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationseries.operators import archive, archive_quality, climate, observations
+from stationseries.operators import archive, archive_quality, climate, observations, regional_maps
 from stationseries.plans import jobs
 from stationseries.sources import csv_deliveries, snapshots
 from stationseries.sources.tables import read_table, table_path
@@ -70,3 +70,13 @@ def regional_temperature_series(spark: SparkSession, base_dir: str) -> DataFrame
 def instability_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median instability of every station in each decade, with the components that drive it."""
     return climate.instability_by_decade(consolidated_station_archive(spark, base_dir))
+
+
+def gridded_monthly_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly temperature anomalies for every one-degree cell within 500 km of a station."""
+    return regional_maps.gridded_monthly_temperature(consolidated_station_archive(spark, base_dir), read_table(spark, base_dir, "stations"))
+
+
+def heatwave_tracking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heatwaves followed across grid cells and days: where each began, how far it spread and how long it lasted."""
+    return regional_maps.heatwave_tracking(consolidated_station_archive(spark, base_dir), read_table(spark, base_dir, "stations"))

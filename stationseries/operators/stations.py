@@ -177,6 +177,12 @@ def proximity_edges(stations: DataFrame, max_km: float = 50.0) -> DataFrame:
             .filter(F.col("distance_km") <= max_km).select("a_id", "b_id"))
 
 
+def stations_within(stations: DataFrame, max_km: float) -> DataFrame:
+    """:func:`proximity_edges` of a register that may hold repeated rows and unusable positions."""
+    placed = stations.filter(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    return proximity_edges(placed.dropDuplicates(["station_id"]), max_km)
+
+
 def station_proximity_components(stations: DataFrame, max_km: float = 50.0) -> DataFrame:
     """Groups of stations that are linked by steps of at most ``max_km``, named by their least id."""
     edges = proximity_edges(stations, max_km).select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))

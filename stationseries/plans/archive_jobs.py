@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationseries.operators import archive, archive_quality, climate, observations, regional_maps
+from stationseries.operators import archive, archive_quality, climate, homogenisation, observations, regional_maps
 from stationseries.plans import jobs
 from stationseries.sources import csv_deliveries, snapshots
 from stationseries.sources.tables import read_table, table_path
@@ -80,3 +80,8 @@ def gridded_monthly_temperature(spark: SparkSession, base_dir: str) -> DataFrame
 def heatwave_tracking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heatwaves followed across grid cells and days: where each began, how far it spread and how long it lasted."""
     return regional_maps.heatwave_tracking(consolidated_station_archive(spark, base_dir), read_table(spark, base_dir, "stations"))
+
+
+def homogenised_station_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The archive's temperatures without the jumps that station moves and new instruments leave."""
+    return homogenisation.homogenised_station_archive(consolidated_station_archive(spark, base_dir), read_table(spark, base_dir, "stations"))

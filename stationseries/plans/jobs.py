@@ -496,6 +496,15 @@ def streaming_delivery_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return deliveries.run_delivery_profile(spark, _single_file_glob(source), f"{out}/tables", f"{out}/checkpoint")
 
 
+def live_instability_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A score for each daily line from the lines before it; a rerun only scores lines that are new."""
+    from stationseries.sources.tables import table_path
+    from stationseries.streaming import live_scores
+    source = table_path(base_dir, "daily_obs")
+    out = output_path(spark, base_dir, "live_scores")
+    return live_scores.run_live_scores(spark, _single_file_glob(source), f"{out}/scores", f"{out}/checkpoint")
+
+
 def incremental_feature_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     from stationseries.sources.tables import table_path
     from stationseries.streaming import deliveries

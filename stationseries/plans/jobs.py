@@ -224,22 +224,26 @@ def most_unstable_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.most_unstable_days(_feature_table(spark, base_dir))
 
 
-def feature_ranking_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def _feature_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     rhos = ranking.spearman_by_feature(_feature_table(spark, base_dir), ["file_id"], fx.FEATURES, fx.TARGET)
-    ranked = ranking.rank_features(rhos, ["file_id"]).select("file_id", "feature", "rho", "position")
-    return _stored(spark, base_dir, "feature_ranking", ranked)
+    return ranking.rank_features(rhos, ["file_id"]).select("file_id", "feature", "rho", "position")
+
+
+def feature_ranking_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The features of every file by the strength of their correlation with the index; kept as a table."""
+    return _stored(spark, base_dir, "feature_ranking", _feature_ranking(spark, base_dir))
 
 
 def top_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feature_ranking_report(spark, base_dir).filter(F.col("position") <= 10)
+    return _feature_ranking(spark, base_dir).filter(F.col("position") <= 10)
 
 
 def pruning_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feature_ranking_report(spark, base_dir).filter(F.col("position") > len(fx.FEATURES) - 5)
+    return _feature_ranking(spark, base_dir).filter(F.col("position") > len(fx.FEATURES) - 5)
 
 
 def feature_rank_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ranking.rank_consensus(feature_ranking_report(spark, base_dir))
+    return ranking.rank_consensus(_feature_ranking(spark, base_dir))
 
 
 def pruning_validation(spark: SparkSession, base_dir: str) -> DataFrame:

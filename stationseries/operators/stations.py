@@ -301,25 +301,27 @@ def neighbor_gap_fill(merged: DataFrame, pairs: DataFrame) -> DataFrame:
     repeating while new fills appear: a day filled in one round can fill its neighbour's
     station in the next. Every day from a station's first to its last one is returned, also those
     without a row in ``merged``, with ``filled`` marking estimated values and ``rounds`` the round
-    that produced them (0 for observations)."""
-    from stationseries.session import save_round
+    that produced them (0 for observations).
+
+    A gap that stayed open can only be filled from a value of the last round, so a round reads the open
+    gaps and these values, and writes what changed.
+    """
+    from stationseries.session import cut_lineage, save_round
     merged = merged.select("station_id", "date", measured("T").alias("T"))
     days = merged.groupBy("station_id").agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
-    offsets = neighbor_difference_check(pairs, merged).select("station_id", "neighbor_id", "mean_diff")
-    state = save_round(days.join(merged, ["station_id", "date"], "left")
-                        .withColumn("filled", F.lit(False)).withColumn("rounds", F.lit(0)))
+    offsets = cut_lineage(neighbor_difference_check(pairs, merged).select("station_id", "neighbor_id", "mean_diff"))
+    every = save_round(days.join(merged, ["station_id", "date"], "left"))
+
+    def of_round(values: DataFrame, r: int) -> DataFrame:
+        return values.select("station_id", "date", "T", F.lit(r > 0).alias("filled"), F.lit(r).alias("rounds"))
+
+    latest, gaps = every.filter(F.col("T").isNotNull()), every.filter(F.col("T").isNull())
+    known = of_round(latest, 0)
     for r in count(1):
-        known = state.filter(F.col("T").isNotNull()).select(
-            F.col("station_id").alias("neighbor_id"), "date", F.col("T").alias("_tn"))
-        proposals = (state.filter(F.col("T").isNull()).select("station_id", "date")
-                     .join(offsets, "station_id").join(known, ["neighbor_id", "date"])
-                     .select("station_id", "date", (F.col("_tn") + F.col("mean_diff")).alias("_fill")))
-        proposals = save_round(proposals)
-        if proposals.limit(1).count() == 0:
-            break
-        state = save_round(
-            state.join(proposals, ["station_id", "date"], "left")
-            .select("station_id", "date", F.coalesce("T", "_fill").alias("T"),
-                    (F.col("filled") | F.col("_fill").isNotNull()).alias("filled"),
-                    F.when(F.col("_fill").isNotNull(), F.lit(r)).otherwise(F.col("rounds")).alias("rounds")))
-    return state
+        near = latest.select(F.col("station_id").alias("neighbor_id"), "date", F.col("T").alias("_tn"))
+        latest = save_round(gaps.select("station_id", "date").join(offsets, "station_id").join(near, ["neighbor_id", "date"])
+                            .select("station_id", "date", (F.col("_tn") + F.col("mean_diff")).alias("T")))
+        if latest.isEmpty():
+            return known.unionByName(of_round(gaps, 0))
+        known = known.unionByName(of_round(latest, r))
+        gaps = save_round(gaps.join(latest, ["station_id", "date"], "left_anti"))

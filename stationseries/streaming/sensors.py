@@ -146,8 +146,11 @@ def merge_batch(batch: DataFrame, out_dir: str) -> None:
 
 
 def write_parts(df: DataFrame, path: str) -> None:
-    """Replace the month partitions present in ``df``; others stay as they are."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+    """Replace the month partitions present in ``df``; others stay as they are.
+
+    Rows are gathered by month first, so that each folder gets few files; large ones are split."""
+    (df.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("part").parquet(path))
 
 
 def run_sensor_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,

@@ -40,7 +40,7 @@ def test_scores_survive_restarts_and_follow_the_definition(spark):
         return live_scores.run_live_scores(spark, f"{source}/*", out, checkpoint).toPandas().sort_values("row_pos")
 
     undated = pd.DataFrame([(10, 1, 500, "no date", *[1.0] * 5)], columns=whole.columns)
-    first = deliver("a", pd.concat([whole[:210], whole[:5], undated[:0]]))
+    first = deliver("a", pd.concat([whole[:210], whole[:5]]))
     # The second part comes with copies of scored lines, and without line 300, which comes last of all.
     deliver("b", pd.concat([whole[200:300], whole[301:], undated]))
     found = deliver("c", whole[295:305]).reset_index(drop=True)

@@ -77,17 +77,17 @@ def delivered_lines(daily: DataFrame, parsed: DataFrame, files: DataFrame, chunk
     others = parsed.join(daily.select("file_id").distinct(), "file_id", "left_anti")
     names = DAILY_OBS.fieldNames()
     date, first, last = F.col("date"), F.col("stated_first"), F.col("stated_last")
-    dated = (observations.dated_lines(daily.select(names).unionByName(others.select(names)))
+    dated = (observations.dated_lines(daily.select(names).unionByName(others.select(names)), distinct=False)
              .join(stated_periods(files), "file_id", "left")
              .withColumn("date", F.when(in_wrong_century(date, first, last), other_century(date)).otherwise(date)))
-    ordered = series.number_in_date_order(dated.select("station_id", "file_id", "row_pos", "date", *MEASURES), observations.FILE_KEYS)
-    return observations.repaired_series(ordered, observations.FILE_KEYS, chunk_rows)
+    return observations.repaired_series(dated.select("station_id", "file_id", "row_pos", "date", *MEASURES), observations.FILE_KEYS,
+                                        copies=True, chunk_rows=chunk_rows)
 
 
 def telemetry_days(rollup: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Daily values of automatic stations, repaired over all days of each station."""
-    ordered = series.number_in_date_order(rollup.select("station_id", F.col("day").alias("date"), *MEASURES), ["station_id"], tie=None)
-    return observations.repaired_series(ordered, ["station_id"], chunk_rows)
+    return observations.repaired_series(rollup.select("station_id", F.col("day").alias("date"), *MEASURES), ["station_id"], tie=None,
+                                        chunk_rows=chunk_rows)
 
 
 def consolidated_archive(lines: DataFrame, telemetry: DataFrame, files: DataFrame) -> DataFrame:

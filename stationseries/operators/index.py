@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationseries.functions.measures import seasonal_transition, z
+from stationseries.operators import series
 from stationseries.operators.observations import LINES_CTE
+from stationseries.session import save_round
 
 THERMAL_WEIGHTS = {"t_sd7": 0.3, "t_shock": 0.25, "range_anomaly": 0.25, "t_gradient": 0.2}
 MOISTURE_WEIGHTS = {"rh_sd7": 0.25, "rh_shock": 0.2, "vpd_sd3": 0.3, "precip_sd7": 0.15, "wet_switch": 0.1}
@@ -39,14 +41,39 @@ def seasonal_normals(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             .agg(F.avg("T").alias("t_normal"), F.avg("RH").alias("rh_normal"), F.count(F.lit(1)).alias("n_lines")))
 
 
+def add_distances(df: DataFrame) -> DataFrame:
+    """How far T and RH are from their normals."""
+    return (df.withColumn("t_anomaly", F.abs(F.col("T") - F.col("t_normal")))
+            .withColumn("rh_anomaly", F.abs(F.col("RH") - F.col("rh_normal"))))
+
+
+def add_chunk_normals(chunked: DataFrame, df: DataFrame, keys: Sequence[str], chunk_rows: int) -> DataFrame:
+    """Add ``doy`` and the normals of its day of year to each row of ``chunked``, which is ``df`` cut into chunks.
+
+    The normals of a series travel as one row for each of its chunks and meet the chunk's rows in the
+    exchange that windows over chunks need anyway, so the rows cross the network no second time.
+    """
+    by_day = (df.groupBy(*keys, F.dayofyear("date").alias("doy"))
+              .agg(F.avg("T").alias("t"), F.avg("RH").alias("rh"), F.max("seq").alias("last")))
+    by_series = by_day.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("doy", F.struct("t", "rh")))).alias("normals"),
+                                          F.floor(F.max("last") / chunk_rows).alias("last_chunk"))
+
+    def by_doy(value: str) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.lit(366)), lambda doy: F.element_at("normals", doy)[value]).alias(f"_{value}_normals")
+
+    by_chunk = by_series.select(
+        *keys, by_doy("t"), by_doy("rh"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), "last_chunk")).alias(series.CHUNK))
+    return (chunked.withColumn("doy", F.dayofyear("date")).join(by_chunk.hint("shuffle_hash"), [*keys, series.CHUNK])
+            .withColumn("t_normal", F.get("_t_normals", F.col("doy") - 1)).withColumn("rh_normal", F.get("_rh_normals", F.col("doy") - 1))
+            .drop("_t_normals", "_rh_normals"))
+
+
 def add_seasonal_anomalies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Absolute distance of T and RH from the series' day-of-year normals; a line counts toward
     its own normal. The normals are a small aggregate joined back on (keys, doy)."""
     normals = seasonal_normals(df, keys).drop("n_lines")
-    return (df.withColumn("doy", F.dayofyear("date"))
-            .join(normals, [*keys, "doy"])
-            .withColumn("t_anomaly", F.abs(F.col("T") - F.col("t_normal")))
-            .withColumn("rh_anomaly", F.abs(F.col("RH") - F.col("rh_normal"))))
+    return add_distances(df.withColumn("doy", F.dayofyear("date")).join(normals, [*keys, "doy"]))
 
 
 def add_components(df: DataFrame) -> DataFrame:
@@ -62,8 +89,9 @@ def add_scaled_index(df: DataFrame, keys: Sequence[str], raw: str = "cii_raw",
                      out: str = "climate_instability_index") -> DataFrame:
     """(raw - lo) / (hi - lo) * 100 with lo, hi over the whole series; null when hi == lo.
 
-    lo and hi come from a one-row-per-series aggregate (partial aggregation, no hot task)."""
-    bounds = df.groupBy(*keys).agg(F.min(raw).alias("_lo"), F.max(raw).alias("_hi"))
+    lo and hi come from a one-row-per-series aggregate (partial aggregation, no hot task), saved so that
+    Spark knows how small it is. ``df`` is read twice."""
+    bounds = save_round(df.groupBy(*keys).agg(F.min(raw).alias("_lo"), F.max(raw).alias("_hi")))
     return (df.join(bounds, list(keys))
             .withColumn(out, F.try_divide(F.col(raw) - F.col("_lo"), F.col("_hi") - F.col("_lo")) * 100)
             .drop("_lo", "_hi"))

@@ -1,8 +1,8 @@
 """Daily lines: de-duplication, date standardisation, ordering and repair.
 
-Each delivered file is one series. Lines loaded twice are equal in every column, so they are
-collapsed on (file_id, row_pos) with a map-side partial aggregate before anything else; a hot
-group of copies shrinks before it is shuffled.
+Each delivered file is one series. Lines loaded twice are equal in every column. Where lines are put in
+order anyway, copies are neighbours there and are dropped on the way; elsewhere they are collapsed by a
+map-side partial aggregate, so that a hot group of copies shrinks before it is shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from stationseries.functions.measures import (
     repair_tmin,
 )
 from stationseries.operators import series
-from stationseries.session import cut_lineage
+from stationseries.session import save_round
 from stationseries.sources.tables import DAILY_OBS, MEASURES
 
 FILE_KEYS = ("file_id",)
@@ -36,21 +36,31 @@ def distinct_lines(daily: DataFrame) -> DataFrame:
     return daily.select(*DAILY_OBS.fieldNames()).distinct()
 
 
-def base_variables(daily: DataFrame) -> DataFrame:
+def base_variables(daily: DataFrame, distinct: bool = True) -> DataFrame:
     """The five measures as doubles, stored NaN and infinities turned into nulls."""
-    return distinct_lines(daily).select(
+    return (distinct_lines(daily) if distinct else daily).select(
         "station_id", "file_id", "row_pos", "date_raw",
         *[finite_or_null(F.col(m)).alias(m) for m in MEASURES],
     )
 
 
+def file_sizes(daily: DataFrame) -> DataFrame:
+    """``n_rows``: distinct lines of every file.
+
+    Line numbers are marked in bitmaps, so that a few KB per file are shuffled instead of every line.
+    """
+    marked = daily.groupBy("file_id", F.bitmap_bucket_number("row_pos").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("row_pos")).alias("lines"))
+    return save_round(marked.groupBy("file_id").agg(F.sum(F.bitmap_count("lines")).alias("n_rows")))
+
+
 def standardize_dates(daily: DataFrame, pivot: int = DEFAULT_PIVOT, cutoff: float = DEFAULT_CUTOFF,
-                      keep_measures: bool = False) -> DataFrame:
-    """Every distinct line with ``n_rows`` (lines of its file, dated or not), ``date`` and ``iso_date``."""
-    lines = base_variables(daily)
-    sizes = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    parsed = with_date_candidates(lines, pivot=pivot)
-    out = choose_century(parsed.join(sizes, "file_id"), cutoff=cutoff)
+                      keep_measures: bool = False, distinct: bool = True) -> DataFrame:
+    """Every line with ``n_rows`` (distinct lines of its file, dated or not), ``date`` and ``iso_date``.
+
+    Repeated loads of a line count once, or stay if ``distinct`` is false."""
+    parsed = with_date_candidates(base_variables(daily, distinct), pivot=pivot)
+    out = choose_century(parsed.join(file_sizes(daily), "file_id"), cutoff=cutoff)
     out = out.withColumn("iso_date", iso_date("date"))
     cols = ["station_id", "file_id", "row_pos", "date_raw", "n_rows", "date", "iso_date"]
     if keep_measures:
@@ -65,20 +75,18 @@ def date_rejects(daily: DataFrame, pivot: int = DEFAULT_PIVOT, cutoff: float = D
             .select("station_id", "file_id", "row_pos", "date_raw"))
 
 
-def dated_lines(daily: DataFrame, pivot: int = DEFAULT_PIVOT, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+def dated_lines(daily: DataFrame, pivot: int = DEFAULT_PIVOT, cutoff: float = DEFAULT_CUTOFF, distinct: bool = True) -> DataFrame:
     """Lines with a valid date and cleaned measures; undated lines are dropped before any window."""
-    return standardize_dates(daily, pivot, cutoff, keep_measures=True).filter(F.col("date").isNotNull())
+    return standardize_dates(daily, pivot, cutoff, keep_measures=True, distinct=distinct).filter(F.col("date").isNotNull())
 
 
 def chronological_order(daily: DataFrame, pivot: int = DEFAULT_PIVOT, cutoff: float = DEFAULT_CUTOFF,
                         keep_measures: bool = False) -> DataFrame:
     """Dated lines numbered ``seq`` within their file by date, then row_pos."""
-    dated = dated_lines(daily, pivot, cutoff)
-    out = series.number_in_date_order(dated, FILE_KEYS, "date", "row_pos")
-    cols = ["station_id", "file_id", "row_pos", "date", "seq"]
-    if keep_measures:
-        cols += list(MEASURES)
-    return out.select(*cols)
+    measures = list(MEASURES) if keep_measures else []
+    dated = dated_lines(daily, pivot, cutoff, distinct=False).select("station_id", "file_id", "row_pos", "date", *measures)
+    out = series.number_in_date_order(dated, FILE_KEYS, copies=True)
+    return out.select("station_id", "file_id", "row_pos", "date", "seq", *measures)
 
 
 def repair_row_local(df: DataFrame) -> DataFrame:
@@ -90,39 +98,23 @@ def repair_row_local(df: DataFrame) -> DataFrame:
     return df.withColumn("Precipitation", fill_precipitation(F.col("Precipitation")))
 
 
-def repaired_frame(ordered: DataFrame, keys: Sequence[str], chunk_rows: int = series.DEFAULT_CHUNK_ROWS,
-                   back: int = series.BACK, ahead: int = series.AHEAD, repair: bool = True,
-                   materialize: bool = False) -> DataFrame:
-    """Ordered lines with R1-R4 applied, cut into halo chunks, and RH carried forward (R5).
-
-    The result keeps ``_chunk`` and ``_core`` so that window signals can be added on the same
-    partitioning without another shuffle. With ``materialize`` the numbered, row-repaired lines
-    are saved once (see :func:`stationseries.session.cut_lineage`) so that the carry table and
-    the chunked frame do not both repeat the numbering shuffles.
-    """
-    base = repair_row_local(ordered) if repair else ordered
-    if materialize:
-        base = cut_lineage(base)
-    df = series.with_halo(base, chunk_rows, back, ahead)
-    if repair:
-        df = series.forward_fill(df, base, keys, ["RH"], chunk_rows, back)
-    return df
-
-
 REPAIRED_COLUMNS = ["station_id", "file_id", "row_pos", "date", "seq", *MEASURES]
 
 
-def repaired_series(ordered: DataFrame, keys: Sequence[str], chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Numbered rows of each series with their measures repaired by rules R1-R5."""
-    frame = repaired_frame(ordered, keys, chunk_rows, back=0, ahead=0, materialize=True)
-    return frame.filter(F.col(series.CORE)).select(ordered.columns)
+def repaired_series(dated: DataFrame, keys: Sequence[str], tie: str | None = "row_pos", copies: bool = False,
+                    chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Rows of each series, numbered ``seq`` by date and ``tie``, with their measures repaired by rules R1-R5.
+
+    R5 carries humidity forward, which needs no more than the order that the numbering makes anyway.
+    """
+    return series.number_in_date_order(repair_row_local(dated), keys, tie=tie, copies=copies, carried=["RH"], block_days=chunk_rows)
 
 
 def repaired_observations(daily: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS,
                           pivot: int = DEFAULT_PIVOT, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Every dated line with its measures repaired by rules R1-R5."""
-    ordered = chronological_order(daily, pivot, cutoff, keep_measures=True)
-    return repaired_series(ordered, FILE_KEYS, chunk_rows).select(*REPAIRED_COLUMNS)
+    dated = dated_lines(daily, pivot, cutoff, distinct=False).select("station_id", "file_id", "row_pos", "date", *MEASURES)
+    return repaired_series(dated, FILE_KEYS, copies=True, chunk_rows=chunk_rows).select(*REPAIRED_COLUMNS)
 
 
 # --- the same steps as SQL (DuckDB dialect), over a view named daily_obs ----------------------

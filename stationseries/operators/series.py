@@ -8,18 +8,24 @@ of the ``BACK`` rows before it and the ``AHEAD`` rows after it (its *halo*). Win
 then ``keys + chunk``: a series of any length, even one holding a large share of all rows, is spread
 over many tasks, and every core row sees exactly the rows a whole-series window would give it.
 
-Numbering avoids a whole-series sort too: rows are counted per (keys, date) first, which is bounded
-by the number of calendar days, prefix sums of those counts give each date's offset, and a window
-over (keys, date) numbers the repeats of a date.
+Numbering avoids a whole-series sort too: rows are numbered within blocks of some years, and the rows
+of the blocks before, from a table of one row per block, are added. Rows cross the network once for it;
+copies are dropped and values carried forward in the same pass. The numbered rows are saved, since
+compressed columns take far less space than another exchange, and small tables are saved so that Spark
+knows their true size and sends them to the rows instead of exchanging all rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationseries.session import save_round
+
 # Widest look-back of any signal: 30-row trailing sums and medians reach 29 rows back.
 BACK = 29
 # Widest look-ahead: the 30-row centred mean reaches 14 rows ahead.
@@ -32,19 +38,33 @@ CHUNK = "_chunk"
 CORE = "_core"
 
 
-def number_in_date_order(df: DataFrame, keys: Sequence[str], date: str = "date",
-                         tie: str | None = "row_pos", seq: str = "seq") -> DataFrame:
-    """Add ``seq``: 0-based position of each row within its series, ordered by ``date`` then ``tie``."""
+def number_in_date_order(df: DataFrame, keys: Sequence[str], date: str = "date", tie: str | None = "row_pos", seq: str = "seq",
+                         copies: bool = False, carried: Sequence[str] = (), block_days: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Add ``seq``: 0-based position of each row within its series, ordered by ``date`` then ``tie``.
+
+    With ``copies``, rows of a series that agree in ``date`` and ``tie`` are copies and only one stays.
+    A null in a ``carried`` column takes the last earlier value of its series, without limit.
+    """
     keys = list(keys)
-    counts = df.groupBy(*keys, date).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, date, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*keys, date).orderBy(F.col(tie) if tie else F.lit(0))
-    return (
-        df.join(offsets, [*keys, date])
-        .withColumn(seq, F.col("_offset") + F.row_number().over(within) - 1)
-        .drop("_offset")
-    )
+    order = [date, tie] if tie else [date]
+    blocks = Window.partitionBy(*keys, "_block").orderBy(*order)
+    so_far = blocks.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = F.dense_rank() if copies else F.row_number()
+    ranked = df.withColumn("_block", F.floor(F.unix_date(date) / F.lit(block_days)).cast("int")).select(
+        *[c for c in df.columns if c not in carried], "_block", place.over(blocks).alias("_place"),
+        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in carried],
+        *[F.lag(c).over(blocks).alias(f"_before_{c}") for c in order if copies])
+    if copies:
+        again = [F.col(c).eqNullSafe(F.col(f"_before_{c}")) for c in order]
+        ranked = ranked.where(~reduce(and_, again)).drop(*[f"_before_{c}" for c in order])
+    rows = save_round(ranked)
+    ends = rows.groupBy(*keys, "_block").agg(F.max("_place").alias("_n"), *[F.max_by(c, "_place").alias(c) for c in carried])
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = save_round(ends.select(*keys, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+                                    *[F.last(c, ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in carried]))
+    return rows.join(starts, [*keys, "_block"]).select(
+        *[F.coalesce(c, f"_carry_{c}").alias(c) if c in carried else c for c in df.columns],
+        (F.col("_offset") + F.col("_place") - 1).alias(seq))
 
 
 def _chunk_of(seq: Column, chunk_rows: int) -> Column:
@@ -76,36 +96,6 @@ def with_halo(df: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, back: int = B
     )
 
 
-def forward_fill(df: DataFrame, base: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                 chunk_rows: int, back: int, seq: str = "seq") -> DataFrame:
-    """Carry the last non-null value of each column forward along its series, without limit.
-
-    ``df`` is ``base`` after :func:`with_halo` with the same ``chunk_rows`` and ``back``. A
-    chunk's extended rows start at ``seq = chunk * chunk_rows - back``; the value carried into it
-    is the last non-null one before that point, taken from a small table of one row per
-    (series, block) built from ``base``, where block ``b`` holds the rows whose extended chunk
-    starts with ``b``. Leading nulls of a series stay null.
-    """
-    keys = list(keys)
-    block = F.floor((F.col(seq) + back) / F.lit(chunk_rows)).cast("bigint")
-    lasts = base.withColumn("_block", block).groupBy(*keys, "_block").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(seq))).alias(f"_last_{c}") for c in columns]
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = lasts.select(
-        *keys,
-        F.col("_block").alias(CHUNK),
-        *[F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in columns],
-    )
-    running = Window.partitionBy(*keys, CHUNK).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
-    out = df.join(carry, [*keys, CHUNK], "left")
-    for c in columns:
-        out = out.withColumn(
-            c, F.coalesce(F.col(c), F.last(F.col(c), ignorenulls=True).over(running), F.col(f"_carry_{c}"))
-        )
-    return out.drop(*[f"_carry_{c}" for c in columns])
-
-
 def frame(keys: Sequence[str], seq: str = "seq", chunked: bool = True) -> Window:
     """Window ordered along the series; partitioned by chunk when the frame carries halos."""
     parts = [*keys, CHUNK] if chunked else list(keys)

@@ -2,12 +2,14 @@
 
 Per series (a delivered file, or a station's merged days): order the dated lines, repair them,
 derive the window signals, the seasonal normals and the index, scale it over the whole series,
-then keep only rows with no null among the published columns. Everything is one lazy plan.
+then keep only rows with no null among the published columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from stationseries.functions.dates import DEFAULT_CUTOFF, DEFAULT_PIVOT, iso_date
 from stationseries.functions.measures import day_angle, month_angle, temp_asymmetry
 from stationseries.operators import index, observations, series, signals
-from stationseries.session import cut_lineage
+from stationseries.session import cut_lineage, save_round
 
 FEATURES = [
     "T", "Tmax", "Tmin", "RH", "Precipitation",
@@ -33,19 +35,27 @@ def seasonal_signals(ordered: DataFrame, keys: Sequence[str],
                      chunk_rows: int = series.DEFAULT_CHUNK_ROWS, repair: bool = True) -> DataFrame:
     """One row per ordered line with repaired measures, every signal and the distances from seasonal normals.
 
-    ``ordered`` holds ``keys``, ``date``, ``seq`` and the five measures. The windowed signals
-    are saved once before the seasonal normals, a small aggregate that is joined back to them.
+    ``ordered`` holds ``keys``, ``date``, ``seq`` and the five measures, and is read twice. Nothing wide is
+    saved on the way, so that callers pay only for the signals they use.
     """
-    frame = observations.repaired_frame(ordered, keys, chunk_rows, repair=repair, materialize=True)
-    frame = signals.add_row_quantities(frame)
-    sig = cut_lineage(signals.add_window_signals(frame, keys).drop("date_lag6", "e_sat", "e_act", "wet"))
-    return index.add_seasonal_anomalies(sig, keys)
+    if repair:
+        ordered = cut_lineage(series.fill_forward(observations.repair_row_local(ordered), keys, "seq", ["RH"], chunk_rows))
+    frame = index.add_chunk_normals(series.with_halo(ordered, chunk_rows), ordered, keys, chunk_rows)
+    signal = signals.add_window_signals(signals.add_row_quantities(frame), keys)
+    return index.add_distances(signal.drop("date_lag6", "e_sat", "e_act", "wet"))
 
 
-def instability_frame(ordered: DataFrame, keys: Sequence[str],
-                      chunk_rows: int = series.DEFAULT_CHUNK_ROWS, repair: bool = True) -> DataFrame:
-    """:func:`seasonal_signals` with the components and the index, raw and scaled over the series."""
-    return index.add_scaled_index(index.add_components(seasonal_signals(ordered, keys, chunk_rows, repair)), keys)
+def instability_frame(ordered: DataFrame, keys: Sequence[str], chunk_rows: int = series.DEFAULT_CHUNK_ROWS,
+                      repair: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
+    """:func:`seasonal_signals` with the components and the index, raw and scaled over the series.
+
+    Scaling needs the raw index of the whole series first, so the rows are saved in between; name the
+    ``columns`` needed besides ``keys`` and the index to save no others.
+    """
+    parts = index.add_components(seasonal_signals(ordered, keys, chunk_rows, repair))
+    if columns is not None:
+        parts = parts.select(*dict.fromkeys([*keys, *columns, "cii_raw"]))
+    return index.add_scaled_index(save_round(parts), keys)
 
 
 def add_feature_columns(df: DataFrame) -> DataFrame:
@@ -61,31 +71,38 @@ def add_feature_columns(df: DataFrame) -> DataFrame:
             .withColumn("DATE", iso_date("date")))
 
 
-def complete_cases(df: DataFrame, id_columns: Sequence[str]) -> DataFrame:
-    """Keep rows with no null in the published columns, in published order after the ids."""
-    return df.select(*id_columns, *PUBLISHED).dropna(how="any", subset=PUBLISHED)
+def feature_rows(ordered: DataFrame, keys: Sequence[str], id_columns: Sequence[str], chunk_rows: int = series.DEFAULT_CHUNK_ROWS,
+                 columns: Sequence[str] = PUBLISHED) -> DataFrame:
+    """The rows of repaired series that have every published column, with the ids and the given ``columns``.
+
+    Rows with a null are left out only after the index was scaled over the whole series.
+    """
+    full = add_feature_columns(index.add_components(seasonal_signals(ordered, keys, chunk_rows, repair=False)))
+    complete = reduce(and_, [F.col(c).isNotNull() for c in PUBLISHED if c != TARGET])
+    rows = save_round(full.select(*id_columns, *[c for c in columns if c != TARGET], "cii_raw", complete.alias("_complete")))
+    scaled = index.add_scaled_index(rows, keys)
+    return scaled.where(F.col("_complete") & F.col(TARGET).isNotNull()).select(*id_columns, *columns)
 
 
 def file_signals(daily: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS,
                  pivot: int = DEFAULT_PIVOT, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Repaired lines of every file with all window signals (no normals, no index)."""
-    ordered = observations.chronological_order(daily, pivot, cutoff, keep_measures=True)
-    frame = observations.repaired_frame(ordered, observations.FILE_KEYS, chunk_rows, materialize=True)
-    return signals.add_window_signals(signals.add_row_quantities(frame), observations.FILE_KEYS)
+    repaired = observations.repaired_observations(daily, chunk_rows, pivot, cutoff)
+    return signals.add_window_signals(signals.add_row_quantities(series.with_halo(repaired, chunk_rows)), observations.FILE_KEYS)
 
 
-def file_instability(daily: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS,
-                     pivot: int = DEFAULT_PIVOT, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+def file_instability(daily: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS, pivot: int = DEFAULT_PIVOT,
+                     cutoff: float = DEFAULT_CUTOFF, columns: Sequence[str] | None = None) -> DataFrame:
     """:func:`instability_frame` for every delivered file of ``daily``."""
-    ordered = observations.chronological_order(daily, pivot, cutoff, keep_measures=True)
-    return instability_frame(ordered, observations.FILE_KEYS, chunk_rows)
+    repaired = observations.repaired_observations(daily, chunk_rows, pivot, cutoff)
+    return instability_frame(repaired, observations.FILE_KEYS, chunk_rows, repair=False, columns=columns)
 
 
-def climate_feature_table(daily: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS,
-                          pivot: int = DEFAULT_PIVOT, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
-    """The cleaned feature table of every file: ids, DATE, 24 features and the index."""
-    full = add_feature_columns(file_instability(daily, chunk_rows, pivot, cutoff))
-    return complete_cases(full, FILE_ID_COLUMNS)
+def climate_feature_table(daily: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS, pivot: int = DEFAULT_PIVOT,
+                          cutoff: float = DEFAULT_CUTOFF, columns: Sequence[str] = PUBLISHED) -> DataFrame:
+    """The cleaned feature table of every file: ids, DATE, 24 features and the index, or only the given ``columns``."""
+    repaired = observations.repaired_observations(daily, chunk_rows, pivot, cutoff)
+    return feature_rows(repaired, observations.FILE_KEYS, FILE_ID_COLUMNS, chunk_rows, columns)
 
 
 # --- the feature table as SQL (DuckDB dialect), over a view named daily_obs -------------------

@@ -15,7 +15,7 @@ from stationseries.functions.measures import seasonal_transition
 from stationseries.operators import index, observations, quality, ranking, stations
 from stationseries.plans import features as fx
 from stationseries.plans import reports
-from stationseries.session import cut_lineage
+from stationseries.session import cut_lineage, save_round
 from stationseries.sources.tables import read_table
 
 KEY = ["file_id", "row_pos"]
@@ -156,14 +156,10 @@ def seasonal_normals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def seasonal_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    rep = cut_lineage(observations.repaired_observations(_daily(spark, base_dir)))
+    rep = observations.repaired_observations(_daily(spark, base_dir))
     return index.add_seasonal_anomalies(rep, ["file_id"]).select(*KEY, "doy", "t_anomaly", "rh_anomaly")
 
 
-def _instability(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fx.file_instability(_daily(spark, base_dir))
-
-
 def _component(spark: SparkSession, base_dir: str, name: str, weights: dict[str, float]) -> DataFrame:
     """One component of the index; Spark leaves out the windows of all signals it does not weigh."""
     return _signals(spark, base_dir).select(*KEY, index.weighted(weights).alias(name))
@@ -182,18 +178,19 @@ def regime_instability(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def seasonal_instability(spark: SparkSession, base_dir: str) -> DataFrame:
-    rep = cut_lineage(observations.repaired_observations(_daily(spark, base_dir)))
+    rep = observations.repaired_observations(_daily(spark, base_dir))
     terms = index.add_seasonal_anomalies(rep, ["file_id"]).withColumn("transition", seasonal_transition(F.col("doy")))
     return terms.select(*KEY, "transition", index.weighted(index.SEASONAL_WEIGHTS).alias("seasonal"))
 
 
 def instability_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _instability(spark, base_dir).select(*KEY, "date", "cii_raw", fx.TARGET)
+    return fx.file_instability(_daily(spark, base_dir), columns=[*KEY, "date"]).select(*KEY, "date", "cii_raw", fx.TARGET)
 
 
 def regional_daily_instability(spark: SparkSession, base_dir: str) -> DataFrame:
     nets = read_table(spark, base_dir, "stations").select("station_id", "network")
-    return (_instability(spark, base_dir).join(nets, "station_id", "left")
+    signals = fx.seasonal_signals(observations.repaired_observations(_daily(spark, base_dir)), ["file_id"], repair=False)
+    return (index.add_components(signals).join(nets, "station_id", "left")
             .groupBy("network", "date")
             .agg(F.count_distinct("file_id").alias("n_files"), F.avg("cii_raw").alias("mean_cii_raw")))
 
@@ -207,25 +204,26 @@ def climate_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stored(spark, base_dir, "feature_table", fx.climate_feature_table(daily), "station_id", "file_id")
 
 
-def _feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cut_lineage(fx.climate_feature_table(_daily(spark, base_dir)))
+def _index_of_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows of the feature table without the features themselves."""
+    return fx.climate_feature_table(_daily(spark, base_dir), columns=["DATE", fx.TARGET])
 
 
 def complete_case_losses(spark: SparkSession, base_dir: str) -> DataFrame:
-    daily = _daily(spark, base_dir)
-    return reports.complete_case_losses(observations.chronological_order(daily), _feature_table(spark, base_dir))
+    dated = observations.dated_lines(_daily(spark, base_dir))
+    return reports.complete_case_losses(dated, _index_of_features(spark, base_dir))
 
 
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.dataset_summary(_feature_table(spark, base_dir))
+    return reports.dataset_summary(_index_of_features(spark, base_dir))
 
 
 def most_unstable_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.most_unstable_days(_feature_table(spark, base_dir))
+    return reports.most_unstable_days(_index_of_features(spark, base_dir))
 
 
 def _feature_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    rhos = ranking.spearman_by_feature(_feature_table(spark, base_dir), ["file_id"], fx.FEATURES, fx.TARGET)
+    rhos = ranking.spearman_by_feature(fx.climate_feature_table(_daily(spark, base_dir)), ["file_id"], fx.FEATURES, fx.TARGET)
     return ranking.rank_features(rhos, ["file_id"]).select("file_id", "feature", "rho", "position")
 
 
@@ -319,7 +317,7 @@ def output_path(spark: SparkSession, base_dir: str, name: str) -> str:
 
 def _stored(spark: SparkSession, base_dir: str, name: str, table: DataFrame, *partitions: str) -> DataFrame:
     """Write a job's table below the shared folder, in place of what an earlier run over this input left."""
-    table = cut_lineage(table)
+    table = save_round(table)
     path = output_path(spark, base_dir, name)
     rows = table.hint("rebalance", *partitions) if partitions else table
     rows.write.mode("overwrite").partitionBy(*partitions).parquet(path)
@@ -418,11 +416,9 @@ def sensor_vs_daily_consistency(spark: SparkSession, base_dir: str) -> DataFrame
 
 def sensor_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature table over each automatic station's daily rollup, one series per station."""
-    from stationseries.operators.series import number_in_date_order
     roll = sensor_daily_rollup(spark, base_dir).withColumnRenamed("day", "date")
-    ordered = number_in_date_order(roll, ["station_id"], "date", None)
-    full = fx.add_feature_columns(fx.instability_frame(ordered, ["station_id"]))
-    return _stored(spark, base_dir, "sensor_features", fx.complete_cases(full, ["station_id"]), "station_id")
+    repaired = observations.repaired_series(roll, ["station_id"], tie=None)
+    return _stored(spark, base_dir, "sensor_features", fx.feature_rows(repaired, ["station_id"], ["station_id"]), "station_id")
 
 
 # --- approximate summaries, clusters and neighbours ------------------------------------------
@@ -456,10 +452,8 @@ def neighbor_difference_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature table over each station's merged daily series (repairs are not re-run)."""
     from stationseries.operators.series import number_in_date_order
-    merged = cut_lineage(_merged(spark, base_dir))
-    ordered = number_in_date_order(merged, ["station_id"], "date", None)
-    full = fx.add_feature_columns(fx.instability_frame(ordered, ["station_id"], repair=False))
-    return _stored(spark, base_dir, "station_features", fx.complete_cases(full, ["station_id"]), "station_id")
+    ordered = number_in_date_order(_merged(spark, base_dir), ["station_id"], "date", None)
+    return _stored(spark, base_dir, "station_features", fx.feature_rows(ordered, ["station_id"], ["station_id"]), "station_id")
 
 
 # --- learned and statistical scores ------------------------------------------------------------

@@ -1,10 +1,13 @@
 import datetime as dt
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from stationseries.plans import features as fx
+from stationseries.plans import jobs
+from stationseries.session import shared_dir
 from tests.helpers import by_key, daily_frame, dated_rows
 
 START = dt.date(1950, 1, 1)
@@ -71,3 +74,14 @@ def test_wet_switch(spark):
     sig = fx.file_instability(daily_frame(spark, rows)).orderBy("seq")
     assert [r.wet_switch for r in sig.collect()] == [1, 1, 0, 1, 0]
     assert sig.filter(F.col("moisture").isNull()).count() == 0
+
+
+def test_index_saves_few_bytes_per_line(spark, tmp_path):
+    def saved():
+        return sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*") if f.is_file())
+
+    days = [(i % 37, i % 37 + 5, i % 37 - 5, 40 + i % 51, i % 3) for i in range(20_000)]
+    daily_frame(spark, dated_rows(dt.date(1925, 1, 1), days)).write.parquet(f"{tmp_path}/daily_obs.parquet")
+    before = saved()
+    assert jobs.instability_index(spark, str(tmp_path)).count() == len(days)
+    assert saved() - before < 100 * len(days)

@@ -46,3 +46,11 @@ def test_forward_fill_crosses_chunks(spark):
     rows = dated_rows(dt.date(1950, 1, 1), values)
     out = observations.repaired_observations(daily_frame(spark, rows), chunk_rows=40).collect()
     assert {r.RH for r in out} == {55.0}
+
+
+def test_repeated_lines_count_once_in_the_order_and_for_the_century(spark):
+    # Ten lines, two of them loaded again: the last two of ten are late in the file, so they belong to the 2000s.
+    lines = daily_frame(spark, [(f"{i + 1:02d}-01-05", 10.0, 12.0, 8.0, 50.0 if i == 0 else None, 0.0) for i in range(10)])
+    out = observations.repaired_observations(lines.union(lines.where("row_pos IN (3, 9)")), chunk_rows=3).orderBy("seq").collect()
+    assert [r.seq for r in out] == list(range(10)) and [r.row_pos for r in out] == list(range(10))
+    assert [r.date.year for r in out] == [1905] * 8 + [2005] * 2 and {r.RH for r in out} == {50.0}

@@ -50,8 +50,8 @@ def file_sizes(daily: DataFrame) -> DataFrame:
     Line numbers are marked in bitmaps, so that a few KB per file are shuffled instead of every line.
     """
     marked = daily.groupBy("file_id", F.bitmap_bucket_number("row_pos").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("row_pos")).alias("lines"))
-    return save_round(marked.groupBy("file_id").agg(F.sum(F.bitmap_count("lines")).alias("n_rows")))
+        F.bitmap_construct_agg(F.bitmap_bit_position("row_pos")).alias("lines"), F.count_if(F.col("row_pos").isNull()).alias("unnumbered"))
+    return save_round(marked.groupBy("file_id").agg(F.sum(F.bitmap_count("lines") + F.col("unnumbered")).alias("n_rows")))
 
 
 def standardize_dates(daily: DataFrame, pivot: int = DEFAULT_PIVOT, cutoff: float = DEFAULT_CUTOFF,

@@ -18,8 +18,6 @@ knows their true size and sends them to the rows instead of exchanging all rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,22 +40,23 @@ def number_in_date_order(df: DataFrame, keys: Sequence[str], date: str = "date",
                          copies: bool = False, carried: Sequence[str] = (), block_days: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Add ``seq``: 0-based position of each row within its series, ordered by ``date`` then ``tie``.
 
-    With ``copies``, rows of a series that agree in ``date`` and ``tie`` are copies and only one stays.
+    With ``copies``, only one of several rows that are equal in every column stays.
     A null in a ``carried`` column takes the last earlier value of its series, without limit.
     """
     keys = list(keys)
     order = [date, tie] if tie else [date]
+    if copies:  # equal rows become neighbours
+        order += [c for c in df.columns if c not in (*keys, *order)]
     blocks = Window.partitionBy(*keys, "_block").orderBy(*order)
     so_far = blocks.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     place = F.dense_rank() if copies else F.row_number()
     ranked = df.withColumn("_block", F.floor(F.unix_date(date) / F.lit(block_days)).cast("int")).select(
         *[c for c in df.columns if c not in carried], "_block", place.over(blocks).alias("_place"),
         *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in carried],
-        *[F.lag(c).over(blocks).alias(f"_before_{c}") for c in order if copies])
+        (F.row_number().over(blocks) == F.rank().over(blocks)).alias("_first"))
     if copies:
-        again = [F.col(c).eqNullSafe(F.col(f"_before_{c}")) for c in order]
-        ranked = ranked.where(~reduce(and_, again)).drop(*[f"_before_{c}" for c in order])
-    rows = save_round(ranked)
+        ranked = ranked.where("_first")
+    rows = save_round(ranked.drop("_first"))
     ends = rows.groupBy(*keys, "_block").agg(F.max("_place").alias("_n"), *[F.max_by(c, "_place").alias(c) for c in carried])
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = save_round(ends.select(*keys, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),

@@ -3,7 +3,7 @@
 All frames count rows of the series (``seq``), never days: the previous row is the previous
 dated line even across a gap of years, and repeated dates are separate rows. A statistic over a
 frame is null unless every row of the frame exists and holds a non-null value. Windows run on
-the halo chunks built by :func:`stationseries.operators.observations.repaired_frame`, so one
+the halo chunks built by :func:`stationseries.operators.series.with_halo`, so one
 window operator serves every frame of a series without a whole-series sort.
 """
 

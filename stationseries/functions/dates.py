@@ -47,11 +47,13 @@ def with_date_candidates(df: DataFrame, date_raw: str = "date_raw", pivot: int =
     Parsing does not depend on the file's length, so it runs before the per-file size is joined
     in; :func:`choose_century` then picks a candidate with one cheap comparison.
     """
-    parts = F.split(F.col(date_raw), "-", -1)
+    text = F.col(date_raw)
+    parts = F.split(text, "-", -1)
     three = F.size(parts) == 3
-    df = (df.withColumn("_dd", F.when(three, _field(parts, 0)))
-          .withColumn("_mm", F.when(three, _field(parts, 1)))
-          .withColumn("_yy", F.when(three, _field(parts, 2))))
+    # Nearly all texts are digits with two hyphens; these need no trimming and no check of each field.
+    plain = (F.substring_index(text, "-", 1), F.substring_index(F.substring_index(text, "-", 2), "-", -1), F.substring_index(text, "-", -1))
+    df = df.withColumn("_plain", F.translate(text, DIGITS, "") == "--").withColumns({
+        name: F.when(F.col("_plain"), plain[i].try_cast("bigint")).when(three, _field(parts, i)) for i, name in enumerate(("_dd", "_mm", "_yy"))})
     y = F.col("_yy")
     fixed = (F.when(y >= 100, F.lit(None).cast("bigint"))
              .when(y >= pivot, y + 1900)
@@ -62,7 +64,7 @@ def with_date_candidates(df: DataFrame, date_raw: str = "date_raw", pivot: int =
     return (df.withColumn("_date_early", date_or_null(early, F.col("_mm"), F.col("_dd")))
             .withColumn("_date_late", F.when(ambiguous, date_or_null(late, F.col("_mm"), F.col("_dd")))
                         .otherwise(F.col("_date_early")))
-            .drop("_dd", "_mm", "_yy"))
+            .drop("_dd", "_mm", "_yy", "_plain"))
 
 
 def choose_century(df: DataFrame, row_pos: str = "row_pos", n_rows: str = "n_rows", out: str = "date",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationseries.functions.measures import (
@@ -49,6 +49,16 @@ def add_row_quantities(df: DataFrame) -> DataFrame:
     )
 
 
+def trailing_median(x: Column | str, w: Window, rows: int) -> Column:
+    """The median of the last ``rows`` rows, an even number, or null unless all exist and hold a non-null ``x``.
+
+    The few values are sorted; a percentile over the frame would count them in a hash map for every row.
+    """
+    values = F.collect_list(x).over(w.rowsBetween(1 - rows, 0))
+    middle = F.slice(F.sort_array(values), rows // 2, 2)
+    return F.when(F.size(values) == rows, F.aggregate(middle, F.lit(0.0), lambda total, value: total + value * 0.5))
+
+
 def add_window_signals(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Lags, centred means, trailing sums, volatilities, shocks, median, gradient, switches and
     the ten-row temperature-humidity correlation; then its five-row breakdown.
@@ -84,7 +94,7 @@ def add_window_signals(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.abs(T - lag(T)).alias("t_shock"),
         F.abs(RH - lag(RH)).alias("rh_shock"),
         F.abs(F.col("air_mass") - lag(F.col("air_mass"))).alias("air_mass_shock"),
-        full(lambda x: F.percentile(x, 0.5), "temp_range", w, -29, 0).alias("range_median30"),
+        trailing_median("temp_range", w, 30).alias("range_median30"),
         full(F.avg, T, w, -2, 0).alias("m_now"),
         full(F.avg, T, w, -5, -3).alias("m_before"),
         (F.col("wet") != F.coalesce(lag(F.col("wet")), F.lit(False))).cast("int").alias("wet_switch"),

@@ -197,10 +197,10 @@ def station_proximity_components(stations: DataFrame, max_km: float = 50.0) -> D
 def neighbor_difference_check(pairs: DataFrame, merged: DataFrame, k_sd: float = 4.0) -> DataFrame:
     """Daily T difference between each station and its nearest neighbour on common days: mean,
     sample spread, and days departing by more than ``k_sd`` spreads from the mean."""
-    from stationseries.session import cut_lineage
+    from stationseries.session import save_round
     t = merged.filter(F.col("T").isNotNull()).select("station_id", "date", "T")
     other = t.select(F.col("station_id").alias("neighbor_id"), "date", F.col("T").alias("_tn"))
-    diffs = cut_lineage(pairs.select("station_id", "neighbor_id").join(t, "station_id")
+    diffs = save_round(pairs.select("station_id", "neighbor_id").join(t, "station_id")
                         .join(other, ["neighbor_id", "date"])
                         .select("station_id", "neighbor_id", (F.col("T") - F.col("_tn")).alias("diff")))
     stats = (diffs.groupBy("station_id", "neighbor_id")

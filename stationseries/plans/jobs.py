@@ -446,7 +446,7 @@ def station_climate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def neighbor_difference_check(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = cut_lineage(stations.nearest_neighbor_station(read_table(spark, base_dir, "stations")))
-    return stations.neighbor_difference_check(pairs, cut_lineage(_merged(spark, base_dir)))
+    return stations.neighbor_difference_check(pairs, save_round(_merged(spark, base_dir)))
 
 
 def station_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -471,7 +471,7 @@ def next_day_temperature_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     from stationseries.operators import models
-    return models.daily_anomaly_scores(cut_lineage(_merged(spark, base_dir)))
+    return models.daily_anomaly_scores(save_round(_merged(spark, base_dir)))
 
 
 def homogeneity_breakpoints(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -481,7 +481,7 @@ def homogeneity_breakpoints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def neighbor_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = cut_lineage(stations.nearest_neighbor_station(read_table(spark, base_dir, "stations")))
-    return stations.neighbor_gap_fill(cut_lineage(_merged(spark, base_dir)), pairs)
+    return stations.neighbor_gap_fill(save_round(_merged(spark, base_dir)), pairs)
 
 
 # --- incremental and streaming deliveries ---------------------------------------------------

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationseries.operators import series
-from stationseries.session import cut_lineage
+from stationseries.session import save_round
 from stationseries.sources.tables import SENSOR_REPORTS
 
 REPORT_COLUMNS = SENSOR_REPORTS.fieldNames()
@@ -131,7 +131,7 @@ def merge_batch(batch: DataFrame, out_dir: str) -> None:
     candidates = batch.select(*REPORT_COLUMNS)
     if existing is not None:
         candidates = candidates.unionByName(existing.join(parts, "part", "left_semi").select(*REPORT_COLUMNS))
-    merged = cut_lineage(first_arrivals(candidates).withColumn("part", _month("observed_at")))
+    merged = save_round(first_arrivals(candidates).withColumn("part", _month("observed_at")))
     write_parts(merged, f"{out}/reports")
     for name, build in DAY_TABLES.items():
         write_parts(build(merged).withColumn("part", _month("day")), f"{out}/{name}")

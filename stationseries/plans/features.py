@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationseries.functions.dates import DEFAULT_CUTOFF, DEFAULT_PIVOT, iso_date
@@ -58,30 +58,45 @@ def instability_frame(ordered: DataFrame, keys: Sequence[str], chunk_rows: int =
     return index.add_scaled_index(save_round(parts), keys)
 
 
+# Published columns that follow from the date and the measures of their own row, with what each needs.
+ROW_LOCAL = {
+    "temp_range": ("Tmax", "Tmin"), "temp_midpoint": ("Tmax", "Tmin"), "temp_asymmetry": ("T", "Tmax", "Tmin"),
+    "month_sin": ("date",), "month_cos": ("date",), "day_sin": ("date",), "day_cos": ("date",), "DATE": ("date",),
+}
+# The feature table without these, for steps that sort or exchange its rows first and publish them afterwards.
+COMPACT = ["date", *[c for c in FEATURES if c not in ROW_LOCAL], TARGET]
+
+
+def row_local() -> dict[str, Column]:
+    """The columns of ``ROW_LOCAL``: range, midpoint, asymmetry, calendar encodings and DATE."""
+    month, doy = month_angle(F.month("date")), day_angle(F.dayofyear("date"))
+    t, tmax, tmin = F.col("T"), F.col("Tmax"), F.col("Tmin")
+    return {
+        "temp_range": tmax - tmin, "temp_midpoint": (tmax + tmin) / 2, "temp_asymmetry": temp_asymmetry(t, tmax, tmin),
+        "month_sin": F.sin(month), "month_cos": F.cos(month), "day_sin": F.sin(doy), "day_cos": F.cos(doy), "DATE": iso_date("date"),
+    }
+
+
 def add_feature_columns(df: DataFrame) -> DataFrame:
     """The remaining published columns: midpoint, asymmetry, calendar encodings and DATE."""
-    month = F.month("date")
-    doy = F.dayofyear("date")
-    return (df.withColumn("temp_midpoint", (F.col("Tmax") + F.col("Tmin")) / 2)
-            .withColumn("temp_asymmetry", temp_asymmetry(F.col("T"), F.col("Tmax"), F.col("Tmin")))
-            .withColumn("month_sin", F.sin(month_angle(month)))
-            .withColumn("month_cos", F.cos(month_angle(month)))
-            .withColumn("day_sin", F.sin(day_angle(doy)))
-            .withColumn("day_cos", F.cos(day_angle(doy)))
-            .withColumn("DATE", iso_date("date")))
+    return df.withColumns(row_local())
 
 
 def feature_rows(ordered: DataFrame, keys: Sequence[str], id_columns: Sequence[str], chunk_rows: int = series.DEFAULT_CHUNK_ROWS,
                  columns: Sequence[str] = PUBLISHED) -> DataFrame:
     """The rows of repaired series that have every published column, with the ids and the given ``columns``.
 
-    Rows with a null are left out only after the index was scaled over the whole series.
+    Rows with a null are left out only after the index was scaled over the whole series. The rows saved
+    for that hold no column that the others of the row give; reading the result works these out.
     """
-    full = add_feature_columns(index.add_components(seasonal_signals(ordered, keys, chunk_rows, repair=False)))
-    complete = reduce(and_, [F.col(c).isNotNull() for c in PUBLISHED if c != TARGET])
-    rows = save_round(full.select(*id_columns, *[c for c in columns if c != TARGET], "cii_raw", complete.alias("_complete")))
+    full = index.add_components(seasonal_signals(ordered, keys, chunk_rows, repair=False))
+    local = row_local()
+    complete = reduce(and_, [local.get(c, F.col(c)).isNotNull() for c in PUBLISHED if c != TARGET])
+    needed = dict.fromkeys(source for c in columns if c != TARGET for source in ROW_LOCAL.get(c, (c,)))
+    rows = save_round(full.select(*id_columns, *needed, "cii_raw", complete.alias("_complete")))
     scaled = index.add_scaled_index(rows, keys)
-    return scaled.where(F.col("_complete") & F.col(TARGET).isNotNull()).select(*id_columns, *columns)
+    return scaled.where(F.col("_complete") & F.col(TARGET).isNotNull()).select(
+        *id_columns, *[local.get(c, F.col(c)).alias(c) for c in columns])
 
 
 def file_signals(daily: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS,

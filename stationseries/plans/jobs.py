@@ -324,6 +324,16 @@ def _stored(spark: SparkSession, base_dir: str, name: str, table: DataFrame, *pa
     return table
 
 
+def _stored_features(spark: SparkSession, base_dir: str, name: str, table: DataFrame, *partitions: str) -> DataFrame:
+    """Write a feature table below the shared folder by station or file, in place of what an earlier run left.
+
+    The table reads rows that are saved already, in runs of some thousand lines of one series. So it is neither
+    saved again nor exchanged to gather the rows of a folder.
+    """
+    table.write.mode("overwrite").option("compression", "zstd").partitionBy(*partitions).parquet(output_path(spark, base_dir, name))
+    return table
+
+
 def csv_header_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     from stationseries.sources import csv_deliveries
     checks = cut_lineage(csv_deliveries.header_validation(read_table(spark, base_dir, "csv_lines")))
@@ -418,7 +428,7 @@ def sensor_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature table over each automatic station's daily rollup, one series per station."""
     roll = sensor_daily_rollup(spark, base_dir).withColumnRenamed("day", "date")
     repaired = observations.repaired_series(roll, ["station_id"], tie=None)
-    return _stored(spark, base_dir, "sensor_features", fx.feature_rows(repaired, ["station_id"], ["station_id"]), "station_id")
+    return _stored_features(spark, base_dir, "sensor_features", fx.feature_rows(repaired, ["station_id"], ["station_id"]), "station_id")
 
 
 # --- approximate summaries, clusters and neighbours ------------------------------------------
@@ -453,7 +463,7 @@ def station_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature table over each station's merged daily series (repairs are not re-run)."""
     from stationseries.operators.series import number_in_date_order
     ordered = number_in_date_order(_merged(spark, base_dir), ["station_id"], "date", None)
-    return _stored(spark, base_dir, "station_features", fx.feature_rows(ordered, ["station_id"], ["station_id"]), "station_id")
+    return _stored_features(spark, base_dir, "station_features", fx.feature_rows(ordered, ["station_id"], ["station_id"]), "station_id")
 
 
 # --- learned and statistical scores ------------------------------------------------------------

@@ -69,10 +69,11 @@ def standardize_dates(daily: DataFrame, pivot: int = DEFAULT_PIVOT, cutoff: floa
 
 
 def date_rejects(daily: DataFrame, pivot: int = DEFAULT_PIVOT, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
-    """Lines whose date text fails the century-rule parse, with the text exactly as stored."""
-    return (standardize_dates(daily, pivot, cutoff)
-            .filter(F.col("date").isNull())
-            .select("station_id", "file_id", "row_pos", "date_raw"))
+    """Lines whose date text fails the century-rule parse, with the text exactly as stored.
+
+    Copies of a line have the same date, so they are collapsed only among the few lines without one."""
+    undated = standardize_dates(daily, pivot, cutoff, keep_measures=True, distinct=False).filter(F.col("date").isNull())
+    return undated.distinct().select("station_id", "file_id", "row_pos", "date_raw")
 
 
 def dated_lines(daily: DataFrame, pivot: int = DEFAULT_PIVOT, cutoff: float = DEFAULT_CUTOFF, distinct: bool = True) -> DataFrame:

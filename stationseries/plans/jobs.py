@@ -201,7 +201,7 @@ def climate_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feature table, also stored by station and file next to the lines without a valid date."""
     daily = _daily(spark, base_dir)
     _stored(spark, base_dir, "date_rejects", observations.date_rejects(daily))
-    return _stored(spark, base_dir, "feature_table", fx.climate_feature_table(daily), "station_id", "file_id")
+    return _stored_features(spark, base_dir, "feature_table", fx.climate_feature_table(daily), "station_id", "file_id")
 
 
 def _index_of_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -315,12 +315,10 @@ def output_path(spark: SparkSession, base_dir: str, name: str) -> str:
     return _out(spark, f"{name}/{_input_key(base_dir)}")
 
 
-def _stored(spark: SparkSession, base_dir: str, name: str, table: DataFrame, *partitions: str) -> DataFrame:
+def _stored(spark: SparkSession, base_dir: str, name: str, table: DataFrame) -> DataFrame:
     """Write a job's table below the shared folder, in place of what an earlier run over this input left."""
     table = save_round(table)
-    path = output_path(spark, base_dir, name)
-    rows = table.hint("rebalance", *partitions) if partitions else table
-    rows.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    table.write.mode("overwrite").parquet(output_path(spark, base_dir, name))
     return table
 
 

@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import random
 from pathlib import Path
 
 import pytest
@@ -76,12 +77,23 @@ def test_wet_switch(spark):
     assert sig.filter(F.col("moisture").isNull()).count() == 0
 
 
-def test_index_saves_few_bytes_per_line(spark, tmp_path):
-    def saved():
-        return sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*") if f.is_file())
+def _saved(spark):
+    return sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*") if f.is_file())
+
 
+def test_index_saves_few_bytes_per_line(spark, tmp_path):
     days = [(i % 37, i % 37 + 5, i % 37 - 5, 40 + i % 51, i % 3) for i in range(20_000)]
     daily_frame(spark, dated_rows(dt.date(1925, 1, 1), days)).write.parquet(f"{tmp_path}/daily_obs.parquet")
-    before = saved()
+    before = _saved(spark)
     assert jobs.instability_index(spark, str(tmp_path)).count() == len(days)
-    assert saved() - before < 100 * len(days)
+    assert _saved(spark) - before < 100 * len(days)
+
+
+def test_stored_feature_table_takes_few_bytes_per_line(spark, tmp_path):
+    rng = random.Random(3)
+    days = [(t, t + 6, t - 4, rng.randint(300, 999) / 10, rng.choice([0, 0, 2.5])) for t in (rng.randint(-100, 300) / 10 for _ in range(20_000))]
+    daily_frame(spark, dated_rows(dt.date(1925, 1, 1), days)).write.parquet(f"{tmp_path}/daily_obs.parquet")
+    before = _saved(spark)
+    table = jobs.climate_feature_table(spark, str(tmp_path))
+    assert _saved(spark) - before < 120 * len(days)
+    assert table.count() == spark.read.parquet(jobs.output_path(spark, str(tmp_path), "feature_table")).count() == len(days) - 43

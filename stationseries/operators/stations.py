@@ -21,13 +21,12 @@ def station_daily_merge(repaired: DataFrame, files: DataFrame) -> DataFrame:
     """One value set per station and day: the line of the latest-received file (ties by larger
     file_id), and within it the line with the largest row_pos for that date.
 
-    A grouped ``max_by`` over (station_id, date): partial aggregation keeps a busy station's many
-    re-deliveries from meeting in one task, and the key spreads a station over its days.
+    A grouped ``max`` over (station_id, date) of the line behind what it is ranked by: partial aggregation
+    keeps a busy station's many re-deliveries from meeting in one task, and the key spreads a station over its days.
     """
     received = files.select("file_id", "received_at")
     lines = repaired.join(received, "file_id", "left")
-    pick = F.max_by(F.struct("file_id", "row_pos", *MEASURES),
-                    F.struct("received_at", "file_id", "row_pos")).alias("_pick")
+    pick = F.max(F.struct("received_at", "file_id", "row_pos", *MEASURES)).alias("_pick")
     return (lines.groupBy("station_id", "date").agg(pick)
             .select("station_id", "date", "_pick.file_id", "_pick.row_pos", *[f"_pick.{m}" for m in MEASURES]))
 

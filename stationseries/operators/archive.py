@@ -98,9 +98,9 @@ def consolidated_archive(lines: DataFrame, telemetry: DataFrame, files: DataFram
     candidates meet in one aggregation, which reduces them before they are shuffled.
     """
     received = files.groupBy("file_id").agg(F.max("received_at").alias("received_at"))
-    delivered = lines.join(received, "file_id", "left").withColumn("source", F.lit("delivery"))
-    reported = telemetry.select("station_id", "date", *MEASURES).withColumn("source", F.lit("telemetry"))
-    rank = F.struct(F.col("source") == "delivery", "received_at", "file_id", "row_pos")
+    delivered = lines.join(received, "file_id", "left").withColumn("delivered", F.lit(True))
+    reported = telemetry.select("station_id", "date", *MEASURES).withColumn("delivered", F.lit(False))
+    ranked = F.struct("delivered", "received_at", "file_id", "row_pos", *MEASURES)
     return (delivered.unionByName(reported, allowMissingColumns=True).where(F.col("station_id").isNotNull())
-            .groupBy("station_id", "date").agg(F.max_by(F.struct(*ARCHIVE_COLUMNS[2:]), rank).alias("chosen"))
-            .select("station_id", "date", "chosen.*"))
+            .groupBy("station_id", "date").agg(F.max(ranked).alias("chosen")).select("station_id", "date", "chosen.*")
+            .withColumn("source", F.when(F.col("delivered"), "delivery").otherwise("telemetry")).select(*ARCHIVE_COLUMNS))

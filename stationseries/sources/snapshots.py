@@ -55,7 +55,7 @@ def refresh(spark: SparkSession, folder: str, inputs: str, build: Callable[[], D
         content = _digest(rows)
         name = last["snapshot"] if last and last["content"] == content else uuid.uuid4().hex
         if last is None or name != last["snapshot"]:
-            rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(f"{folder}/{name}")
+            rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write.option("compression", "zstd").parquet(f"{folder}/{name}")
         entry = ((last["number"] if last else 0) + 1, name, inputs, content)
         spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/log")
         last = last_entry(spark, folder)

@@ -64,7 +64,7 @@ def add_chunk_normals(chunked: DataFrame, df: DataFrame, keys: Sequence[str], ch
     by_chunk = by_series.select(
         *keys, by_doy("t"), by_doy("rh"),
         F.explode(F.sequence(F.lit(0).cast("bigint"), "last_chunk")).alias(series.CHUNK))
-    return (chunked.withColumn("doy", F.dayofyear("date")).join(by_chunk.hint("shuffle_hash"), [*keys, series.CHUNK])
+    return (chunked.join(by_chunk.hint("shuffle_hash"), [*keys, series.CHUNK]).withColumn("doy", F.dayofyear("date"))
             .withColumn("t_normal", F.get("_t_normals", F.col("doy") - 1)).withColumn("rh_normal", F.get("_rh_normals", F.col("doy") - 1))
             .drop("_t_normals", "_rh_normals"))
 

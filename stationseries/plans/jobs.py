@@ -215,11 +215,12 @@ def complete_case_losses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.dataset_summary(_index_of_features(spark, base_dir))
+    repaired = observations.repaired_observations(_daily(spark, base_dir))
+    return reports.dataset_summary(fx.feature_rows(repaired, ["file_id"], ["file_id"], columns=["DATE", fx.TARGET]))
 
 
 def most_unstable_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.most_unstable_days(_index_of_features(spark, base_dir))
+    return reports.most_unstable_days(fx.climate_feature_table(_daily(spark, base_dir), columns=["DATE", fx.TARGET]))
 
 
 def _feature_ranking(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -204,14 +204,9 @@ def climate_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stored_features(spark, base_dir, "feature_table", fx.climate_feature_table(daily), "station_id", "file_id")
 
 
-def _index_of_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The rows of the feature table without the features themselves."""
-    return fx.climate_feature_table(_daily(spark, base_dir), columns=["DATE", fx.TARGET])
-
-
 def complete_case_losses(spark: SparkSession, base_dir: str) -> DataFrame:
-    dated = observations.dated_lines(_daily(spark, base_dir))
-    return reports.complete_case_losses(dated, _index_of_features(spark, base_dir))
+    repaired = observations.repaired_observations(_daily(spark, base_dir))
+    return reports.complete_case_losses(repaired, fx.feature_rows(repaired, ["file_id"], ["file_id"], columns=[fx.TARGET]))
 
 
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,6 +24,13 @@ def station_days(spark):
                                   for s in (1, 2) for n in range(60)], DAYS)
 
 
+def test_losses_are_counted_from_the_repaired_lines(spark, data_dir):
+    losses = jobs.complete_case_losses(spark, f"{data_dir}/sf0.001")
+    assert "daily_obs.parquet" not in plan(losses)
+    assert {r.file_id: r.n_dated for r in losses.collect()} == {
+        r.file_id: r["count"] for r in jobs.repaired_observations(spark, f"{data_dir}/sf0.001").groupBy("file_id").count().collect()}
+
+
 def test_the_summary_saves_no_line_numbers(spark, data_dir):
     saved = jobs.dataset_summary(spark, f"{data_dir}/sf0.001").inputFiles()
     columns = {c for path in saved for c in spark.read.parquet(path).columns}

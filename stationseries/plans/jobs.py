@@ -190,8 +190,9 @@ def instability_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def regional_daily_instability(spark: SparkSession, base_dir: str) -> DataFrame:
     nets = read_table(spark, base_dir, "stations").select("station_id", "network")
     signals = fx.seasonal_signals(observations.repaired_observations(_daily(spark, base_dir)), ["file_id"], repair=False)
-    return (index.add_components(signals).join(nets, "station_id", "left")
-            .groupBy("network", "date")
+    # One exchange serves both the distinct files and the mean.
+    return (index.add_components(signals).join(nets, "station_id", "left").select("network", "date", "file_id", "cii_raw")
+            .repartition("network", "date").groupBy("network", "date")
             .agg(F.count_distinct("file_id").alias("n_files"), F.avg("cii_raw").alias("mean_cii_raw")))
 
 

@@ -35,3 +35,7 @@ def test_the_summary_saves_no_line_numbers(spark, data_dir):
     saved = jobs.dataset_summary(spark, f"{data_dir}/sf0.001").inputFiles()
     columns = {c for path in saved for c in spark.read.parquet(path).columns}
     assert "cii_raw" in columns and not columns & {"row_pos", "station_id"}
+
+
+def test_regional_means_take_one_exchange(spark, data_dir):
+    assert len(exchanges(jobs.regional_daily_instability(spark, f"{data_dir}/sf0.001"), "network")) == 1

@@ -177,16 +177,19 @@ FROM cells GROUP BY year, month
 
 # --- instability by decade -----------------------------------------------------------------
 
-INSTABILITY_PARTS = ("thermal", "moisture", "regime", "seasonal", "cii_raw")
+INSTABILITY_PARTS = (*index.INDEX_WEIGHTS, "cii_raw")
 
 
 def instability_by_decade(archive: DataFrame) -> DataFrame:
     """Exact medians of the raw index and its components for each station and decade.
 
     Signals and normals run over the station's whole series, across decades. The archive's values are
-    repaired already. The unscaled index is used, as scaled ones cannot be compared between stations.
+    repaired already. The unscaled index is used, as scaled ones cannot be compared between stations. It follows
+    from the components, so only these are exchanged to bring the days of a decade together.
     """
     ordered = series.number_in_date_order(archive.select("station_id", "date", "T", "Tmax", "Tmin", "RH", "Precipitation"), ["station_id"], tie=None)
     parts = index.add_components(fx.seasonal_signals(ordered, ["station_id"], repair=False))
-    return (parts.groupBy("station_id", (F.floor(F.year("date") / 10) * 10).cast("int").alias("decade"))
+    decade = (F.floor(F.year("date") / 10) * 10).cast("int").alias("decade")
+    return (parts.select("station_id", decade, *index.INDEX_WEIGHTS).repartition("station_id", "decade")
+            .withColumn("cii_raw", index.weighted(index.INDEX_WEIGHTS)).groupBy("station_id", "decade")
             .agg(F.count(F.lit(1)).alias("n_days"), *(F.median(part).alias(part) for part in INSTABILITY_PARTS)))

@@ -39,3 +39,11 @@ def test_the_summary_saves_no_line_numbers(spark, data_dir):
 
 def test_regional_means_take_one_exchange(spark, data_dir):
     assert len(exchanges(jobs.regional_daily_instability(spark, f"{data_dir}/sf0.001"), "network")) == 1
+
+
+def test_medians_by_decade_exchange_only_the_components(spark):
+    by_decade = climate.instability_by_decade(station_days(spark))
+    text = plan(by_decade)
+    below = text[text.index("REPARTITION_BY_COL"):].splitlines()[1]
+    assert "seasonal" in below and "cii_raw" not in below
+    assert sorted((r.station_id, r.decade, r.n_days) for r in by_decade.collect()) == [(s, d, n) for s in (1, 2) for d, n in ((1990, 31), (2000, 29))]

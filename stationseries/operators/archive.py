@@ -94,13 +94,14 @@ def consolidated_archive(lines: DataFrame, telemetry: DataFrame, files: DataFram
     """One row per station and date: the line of the file received last, or telemetry where no file has the day.
 
     A file missing from the register counts as the oldest; ties go to the larger file_id, then to the later
-    line. The chosen line counts as a whole, nulls included. Rows without a station are left out. All
-    candidates meet in one aggregation, which reduces them before they are shuffled.
+    line. The chosen line counts as a whole, nulls included. Rows without a station are left out. The
+    candidates are divided by ranges of station and date, the order in which the archive is kept.
     """
     received = files.groupBy("file_id").agg(F.max("received_at").alias("received_at"))
     delivered = lines.join(received, "file_id", "left").withColumn("delivered", F.lit(True))
     reported = telemetry.select("station_id", "date", *MEASURES).withColumn("delivered", F.lit(False))
-    ranked = F.struct("delivered", "received_at", "file_id", "row_pos", *MEASURES)
+    ranked = ["delivered", "received_at", "file_id", "row_pos", *MEASURES]
     return (delivered.unionByName(reported, allowMissingColumns=True).where(F.col("station_id").isNotNull())
-            .groupBy("station_id", "date").agg(F.max(ranked).alias("chosen")).select("station_id", "date", "chosen.*")
+            .select("station_id", "date", *ranked).repartitionByRange("station_id", "date")
+            .groupBy("station_id", "date").agg(F.max(F.struct(*ranked)).alias("chosen")).select("station_id", "date", "chosen.*")
             .withColumn("source", F.when(F.col("delivered"), "delivery").otherwise("telemetry")).select(*ARCHIVE_COLUMNS))

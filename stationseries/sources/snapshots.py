@@ -47,15 +47,16 @@ def refresh(spark: SparkSession, folder: str, inputs: str, build: Callable[[], D
     """Bring the table kept in folder up to date and return it.
 
     inputs describes what build reads (see files_state); build is called only if that differs from the last
-    run. Rows are stored in the order of keys, so that readers skip files and row groups of other keys.
+    run. Rows are stored in the order of keys, so that readers skip files and row groups of other keys. That takes
+    no exchange if build already divides its rows by ranges of the first keys.
     """
     last = last_entry(spark, folder)
     if last is None or last["inputs"] != inputs:
-        rows = save_round(build())
+        rows = save_round(build().orderBy(*keys))
         content = _digest(rows)
         name = last["snapshot"] if last and last["content"] == content else uuid.uuid4().hex
         if last is None or name != last["snapshot"]:
-            rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write.option("compression", "zstd").parquet(f"{folder}/{name}")
+            rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         entry = ((last["number"] if last else 0) + 1, name, inputs, content)
         spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/log")
         last = last_entry(spark, folder)

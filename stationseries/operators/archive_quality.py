@@ -49,9 +49,10 @@ def quality_controlled_archive(archive: DataFrame, least_streak: int = 20, spike
     The tests run one after another: values outside the possible range, temperatures that stay the same for
     least_streak days, temperatures that leave both neighbouring days by `spike` degrees the same way, and
     temperatures that contradict each other, which both fail. A value that fails is missing in later tests.
-    All windows run over one station in date order, at most one row for each calendar day.
+    All windows run over one station in date order, at most one row for each calendar day. Stations are divided
+    by ranges, the order in which the table is kept.
     """
-    days = archive.select("station_id", "date", *MEASURES).withColumns({f"failed_{m}": F.lit(None).cast("string") for m in MEASURES})
+    days = archive.select("station_id", "date", *MEASURES).repartitionByRange("station_id").withColumns({f"failed_{m}": F.lit(None).cast("string") for m in MEASURES})
     days = _fail(days, "range", {m: _below(F.col(m), low) | (F.col(m) - high >= TOLERANCE) for m, (low, high) in PLAUSIBLE.items()})
 
     forward, backward = (Window.partitionBy("station_id").orderBy(order) for order in (F.col("date"), F.col("date").desc()))

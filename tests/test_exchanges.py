@@ -47,3 +47,9 @@ def test_medians_by_decade_exchange_only_the_components(spark):
     below = text[text.index("REPARTITION_BY_COL"):].splitlines()[1]
     assert "seasonal" in below and "cii_raw" not in below
     assert sorted((r.station_id, r.decade, r.n_days) for r in by_decade.collect()) == [(s, d, n) for s in (1, 2) for d, n in ((1990, 31), (2000, 29))]
+
+
+def test_kept_tables_divide_their_rows_once(spark):
+    days = station_days(spark)
+    clean = archive_quality.quality_controlled_archive(days).orderBy("station_id", "date")
+    assert len(exchanges(clean, "station_id")) == 1

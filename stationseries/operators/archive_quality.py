@@ -92,11 +92,13 @@ def station_day_history(repaired: DataFrame, files: DataFrame) -> DataFrame:
 
     Of the files received at one instant only the one with the largest file_id counts, and of its lines for a
     date the last one. Files missing from the register count as received together before all others. A
-    delivery starts a new version if any measure differs from the delivery before it.
+    delivery starts a new version if any measure differs from the delivery before it. Lines are divided by ranges
+    of station and date once, which serves every step and the order in which the table is kept.
     """
     received = files.groupBy("file_id").agg(F.max("received_at").alias("received_at"))
-    deliveries = (repaired.join(received, "file_id", "left").groupBy("station_id", "date", "received_at")
-                  .agg(F.max_by(F.struct("file_id", "row_pos", *MEASURES), F.struct("file_id", "row_pos")).alias("line"))
+    lines = repaired.join(received, "file_id", "left").select("station_id", "date", "received_at", "file_id", "row_pos", *MEASURES)
+    deliveries = (lines.repartitionByRange("station_id", "date").groupBy("station_id", "date", "received_at")
+                  .agg(F.max(F.struct("file_id", "row_pos", *MEASURES)).alias("line"))
                   .select("station_id", "date", F.col("received_at").alias("valid_from"), "line.*"))
     order = Window.partitionBy("station_id", "date").orderBy(F.col("valid_from").asc_nulls_first())
     changed = F.row_number().over(order) == 1

@@ -52,4 +52,8 @@ def test_medians_by_decade_exchange_only_the_components(spark):
 def test_kept_tables_divide_their_rows_once(spark):
     days = station_days(spark)
     clean = archive_quality.quality_controlled_archive(days).orderBy("station_id", "date")
-    assert len(exchanges(clean, "station_id")) == 1
+    files = spark.createDataFrame([(1, 1, "", dt.datetime(2020, 1, 1), "")], OBS_FILES)
+    lines = days.selectExpr("*", "1L AS file_id", "0L AS row_pos")
+    history = archive_quality.station_day_history(lines, files).orderBy("station_id", "date", "version")
+    for table in (clean, history):
+        assert len(exchanges(table, "station_id")) == 1
